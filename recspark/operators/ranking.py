@@ -38,35 +38,48 @@ def top_n(
     return rank_within(df, partition_by, order_by, name).where(F.col(name) <= n)
 
 
-def global_position(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
-    """Sort globally and number rows 1..N in that order, without a one-task window.
+def global_position(
+    df: DataFrame,
+    outer: str,
+    inner: str,
+    within: Sequence[Column],
+    name: str = "position",
+) -> DataFrame:
+    """Number rows 1..N in the order ``outer, inner, *within`` (both keys ascending).
+
+    No step runs the whole table through one task, and nothing depends on
+    sampling (a range sort samples its input, and two reads of a shuffle can
+    disagree):
+
+    * rows are numbered inside their ``(outer, inner)`` group;
+    * each group's size gives its start: the running total of earlier
+      ``outer`` values (one row per value, e.g. per day) plus the running total
+      of earlier ``inner`` groups inside the same ``outer`` value;
+    * a row's position is its group's start plus its number in the group.
 
-    The rows are range-partitioned and sorted inside each partition; each
-    partition's row count is taken, a running sum over those few counts gives
-    every partition its offset, and a row's position is its partition's offset
-    plus its place inside the partition. The order must be total.
+    ``within`` must make the order total inside a group.
     """
-    # An explicit partition count keeps adaptive execution from coalescing the two
-    # reads of this exchange differently, so partition ids mean the same in both.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
-    numbered = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id()
+    numbered = rank_within(df, [outer, inner], within, name="_in_group")
+    groups = df.groupBy(outer, inner).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.unboundedPreceding
+    outer_sizes = groups.groupBy(outer).agg(F.sum("_size").alias("_outer_size"))
+    outer_starts = outer_sizes.select(
+        outer,
+        F.coalesce(
+            F.sum("_outer_size").over(Window.orderBy(outer).rowsBetween(before, -1)), F.lit(0)
+        ).alias("_outer_start"),
     )
-    # monotonically_increasing_id puts the partition id in the upper 31 bits and
-    # the row's index within its partition in the lower 33.
-    numbered = numbered.withColumn(
-        "_index", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    inner_starts = groups.select(
+        outer,
+        inner,
+        F.coalesce(
+            F.sum("_size").over(Window.partitionBy(outer).orderBy(inner).rowsBetween(before, -1)),
+            F.lit(0),
+        ).alias("_inner_start"),
     )
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_offset"),
+    # One row per distinct outer value (days): a side bounded by the calendar.
+    starts = inner_starts.join(F.broadcast(outer_starts), outer).select(
+        outer, inner, (F.col("_outer_start") + F.col("_inner_start")).alias("_start")
     )
-    # One row per partition of the sort: a bounded side, so broadcast it.
-    placed = numbered.join(F.broadcast(offsets), "_part")
-    return placed.withColumn(
-        name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_index") + F.lit(1)
-    ).drop("_part", "_row", "_index", "_offset")
+    placed = numbered.join(starts, [outer, inner])
+    return placed.withColumn(name, F.col("_start") + F.col("_in_group")).drop("_start", "_in_group")
