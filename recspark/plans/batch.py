@@ -25,6 +25,7 @@ from recspark.schemas import ADS_VIEWS, LOG_COLUMNS, PRODUCT_VIEWS, TOP_N
 from recspark.session import new_work_dir
 from recspark.sources.landed import land_logs, read_log_folders
 from recspark.sources.store import RecommendationStore
+from recspark.sources import synthetic
 from recspark.sources.tables import Tables
 
 
@@ -324,3 +325,43 @@ def land_raw_logs(spark: SparkSession, tables_dir: str, work_dir: str | None = N
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Load-test data ------------------------------------------------------------------
+
+
+def load_profile(spark: SparkSession, tables_dir: str, seed: int = 4) -> synthetic.LoadProfile:
+    """Sizes for generated data matching the input tables."""
+    t = Tables(spark, tables_dir)
+    return synthetic.profile_like(t.advertisers, t.ads_views, t.product_views, t.landed_files, seed)
+
+
+def generate_advertisers(spark: SparkSession, tables_dir: str, seed: int = 4) -> DataFrame:
+    """Seeded active and inactive advertiser ids, as many as the input tables have."""
+    return synthetic.generate_advertisers(spark, load_profile(spark, tables_dir, seed))
+
+
+def generate_catalogs(spark: SparkSession, tables_dir: str, seed: int = 4) -> DataFrame:
+    """Seeded product catalogs, sized like the input tables' advertisers."""
+    profile = load_profile(spark, tables_dir, seed)
+    return synthetic.generate_catalogs(spark, synthetic.generate_advertisers(spark, profile), profile)
+
+
+def generate_product_views(spark: SparkSession, tables_dir: str, seed: int = 4) -> DataFrame:
+    """Seeded product views per day, at the input tables' daily volume."""
+    profile = load_profile(spark, tables_dir, seed)
+    catalogs = synthetic.generate_catalogs(spark, synthetic.generate_advertisers(spark, profile), profile)
+    return synthetic.generate_product_views(spark, catalogs, profile)
+
+
+def generate_ads_views(spark: SparkSession, tables_dir: str, seed: int = 4) -> DataFrame:
+    """Seeded ad events per day (clicks 1 : impressions 99), at the input tables' daily volume."""
+    profile = load_profile(spark, tables_dir, seed)
+    catalogs = synthetic.generate_catalogs(spark, synthetic.generate_advertisers(spark, profile), profile)
+    return synthetic.generate_ads_views(spark, catalogs, profile)
+
+
+def generate_dataset(spark: SparkSession, tables_dir: str, seed: int = 4, work_dir: str | None = None) -> DataFrame:
+    """Land a generated dataset the size of the input tables and return its rows read back."""
+    work_dir = work_dir or new_work_dir(spark, "generated")
+    return synthetic.write_dataset(spark, load_profile(spark, tables_dir, seed), work_dir)
