@@ -12,15 +12,22 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The day folder a file sits in: the last path segment before the file name.
-_FOLDER_DAY_PATTERN = r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
+_FOLDER_PREFIX = "date="
 
 
 def folder_day(path: Column | str) -> Column:
-    """Log day of a file path, taken from its ``date=`` folder; null if absent."""
+    """Log day of a file path, taken from its ``date=YYYY-MM-DD`` folder; null if absent.
+
+    The folder is the path segment just before the file name. Plain string
+    slicing rather than a regular expression: this runs on every log row.
+    """
     path = F.col(path) if isinstance(path, str) else path
-    text = F.regexp_extract(path, _FOLDER_DAY_PATTERN, 1)
-    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    text = F.substring(folder, len(_FOLDER_PREFIX) + 1, 10)
+    return F.when(
+        folder.startswith(_FOLDER_PREFIX) & (F.length(folder) == len(_FOLDER_PREFIX) + 10),
+        F.try_to_date(text, "yyyy-MM-dd"),
+    )
 
 
 def serving_day(log_day: Column | str) -> Column:

@@ -60,7 +60,8 @@ def global_position(
     ``within`` must make the order total inside a group.
     """
     numbered = rank_within(df, [outer, inner], within, name="_in_group")
-    groups = df.groupBy(outer, inner).agg(F.count(F.lit(1)).alias("_size"))
+    # Sizes come from the numbered rows, so both branches read one shuffle.
+    groups = numbered.groupBy(outer, inner).agg(F.max("_in_group").cast("long").alias("_size"))
     before = Window.unboundedPreceding
     outer_sizes = groups.groupBy(outer).agg(F.sum("_size").alias("_outer_size"))
     outer_starts = outer_sizes.select(

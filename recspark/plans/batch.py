@@ -161,8 +161,7 @@ def upsert_recommendations(spark: SparkSession, tables_dir: str, n: int = TOP_N,
 def run_audit_counts(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """Per serving day: active advertisers, log rows before/after the filter, list rows."""
     t = Tables(spark, tables_dir)
-    lists = models.recommend(t.ads_views, t.product_views, t.advertisers, n)
-    return audit_counts(t.landed_files, distinct_active(t.advertisers), t.ads_views, t.product_views, lists)
+    return audit_counts(t.landed_files, distinct_active(t.advertisers), t.ads_views, t.product_views, n)
 
 
 def missing_log_days(spark: SparkSession, tables_dir: str) -> DataFrame:
