@@ -20,6 +20,7 @@ from recspark.operators import events, models, quality, serving
 from recspark.operators.active import active_advertisers as distinct_active
 from recspark.operators.active import keep_active
 from recspark.operators.audit import audit_counts
+from recspark.operators.distinct import distinct_estimate
 from recspark.operators.ranking import global_position
 from recspark.schemas import ADS_VIEWS, LOG_COLUMNS, PRODUCT_VIEWS, TOP_N
 from recspark.session import new_work_dir
@@ -80,17 +81,16 @@ def count_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.count_product_views(views).select("date", "advertiser_id", "product_id", "views")
 
 
-def approx_candidates_per_list(spark: SparkSession, tables_dir: str, relative_error: float = 0.01) -> DataFrame:
+def approx_candidates_per_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct viewed products per active advertiser and serving day.
 
     HyperLogLog++ sketches merge per key, so a busy advertiser costs a
-    fixed-size sketch rather than a set of all its products.
+    fixed-size sketch rather than a set of all its products; lists with few
+    candidates are counted exactly.
     """
     _, views = _active_logs(Tables(spark, tables_dir))
     rows = events.with_serving_day(views).where(F.col("product_id").isNotNull())
-    return rows.groupBy("date", "advertiser_id").agg(
-        F.approx_count_distinct("product_id", relative_error).cast("double").alias("approx_products")
-    )
+    return distinct_estimate(rows, ["date", "advertiser_id"], "product_id", "approx_products")
 
 
 # Models and ranking ---------------------------------------------------------
