@@ -18,6 +18,15 @@ from recspark.operators.distinct import distinct_estimate
 
 HISTORY_DAYS = 7
 
+# Folders of the all-advertiser history export.
+HISTORY_BUCKETS = 1024
+
+
+def advertiser_bucket(advertiser_id, buckets: int = HISTORY_BUCKETS):
+    """The export folder an advertiser's history lives in."""
+    col = F.col(advertiser_id) if isinstance(advertiser_id, str) else advertiser_id
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
 
 def lookup(store: DataFrame, advertiser: str, model: str, as_of: dt.date | str | None = None) -> DataFrame:
     """One advertiser's list under one model on ``as_of``, in rank order.

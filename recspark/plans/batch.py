@@ -285,20 +285,32 @@ def current_lists_export(
 
 
 def history_all_advertisers(
-    spark: SparkSession, tables_dir: str, as_of: dt.date | str, work_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str,
+    work_dir: str | None = None,
+    buckets: int = serving.HISTORY_BUCKETS,
 ) -> DataFrame:
-    """Every advertiser's recent lists, exported in one folder per advertiser."""
+    """Every advertiser's recent lists, exported partitioned by advertiser.
+
+    Advertisers are hashed into ``buckets`` folders (``advertiser_bucket=k``),
+    one file each, sorted by advertiser, newest date first: a history request
+    computes its bucket with :func:`recspark.operators.serving.advertiser_bucket`
+    and reads one small file, and the folder count stays bounded however many
+    advertisers there are.
+    """
     work_dir = work_dir or new_work_dir(spark, "history-all")
     recent = serving.recent_lists(_store(spark, tables_dir), as_of)
     path = f"{work_dir}/history"
+    bucketed = recent.withColumn("advertiser_bucket", serving.advertiser_bucket("advertiser_id", buckets))
     (
-        recent.repartition("advertiser_id")
+        bucketed.repartition("advertiser_bucket")
         .sortWithinPartitions("advertiser_id", F.col("date").desc(), "rank", "model")
         .write.mode("overwrite")
-        .partitionBy("advertiser_id")
+        .partitionBy("advertiser_bucket")
         .parquet(path)
     )
-    return spark.read.schema(recent.schema).parquet(path).select(
+    return spark.read.schema(bucketed.schema).parquet(path).select(
         "advertiser_id", "date", "model", "product_id", "rank"
     )
 
