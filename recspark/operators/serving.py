@@ -179,3 +179,49 @@ def busiest_advertiser(store: DataFrame) -> str | None:
         .first()
     )
     return None if row is None else row[0]
+
+
+def model_overlap(store: DataFrame) -> DataFrame:
+    """Per serving day and advertiser: list sizes of both models and the products they share.
+
+    Products are compared as distinct ids per list, so an old tail that
+    repeats a product counts it once.
+    """
+    per_list = store.select("date", "advertiser_id", "model", "product_id").distinct()
+    per_product = per_list.groupBy("date", "advertiser_id", "product_id").agg(
+        F.count_if(F.col("model") == F.lit("TopCTR")).alias("_ctr"),
+        F.count_if(F.col("model") == F.lit("TopProduct")).alias("_views"),
+    )
+    return per_product.groupBy("date", "advertiser_id").agg(
+        F.count_if(F.col("_ctr") > 0).alias("top_ctr_products"),
+        F.count_if(F.col("_views") > 0).alias("top_product_products"),
+        F.count_if((F.col("_ctr") > 0) & (F.col("_views") > 0)).alias("shared_products"),
+    )
+
+
+def list_changes(store: DataFrame) -> DataFrame:
+    """Per list and serving day with a list the day before: products kept, added and dropped.
+
+    Each list's distinct products are tagged with their day and the next
+    day, so one aggregation per (list, product, day) compares consecutive
+    days without a self-join.
+    """
+    products = store.select("advertiser_id", "model", "date", "product_id").distinct()
+    today = products.select("advertiser_id", "model", "product_id", "date", F.lit(1).alias("_today"), F.lit(0).alias("_before"))
+    carried = products.select(
+        "advertiser_id", "model", "product_id", F.date_add("date", 1).alias("date"),
+        F.lit(0).alias("_today"), F.lit(1).alias("_before"),
+    )
+    presence = today.unionByName(carried).groupBy("advertiser_id", "model", "date", "product_id").agg(
+        F.max("_today").alias("_today"), F.max("_before").alias("_before")
+    )
+    per_day = presence.groupBy("advertiser_id", "model", "date").agg(
+        F.count_if((F.col("_today") == 1) & (F.col("_before") == 1)).alias("kept"),
+        F.count_if((F.col("_today") == 1) & (F.col("_before") == 0)).alias("added"),
+        F.count_if((F.col("_today") == 0) & (F.col("_before") == 1)).alias("dropped"),
+        F.max("_today").alias("_has_today"),
+        F.max("_before").alias("_had_before"),
+    )
+    return per_day.where((F.col("_has_today") == 1) & (F.col("_had_before") == 1)).select(
+        "advertiser_id", "model", "date", "kept", "added", "dropped"
+    )

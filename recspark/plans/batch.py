@@ -376,3 +376,16 @@ def generate_dataset(spark: SparkSession, tables_dir: str, seed: int = 4, work_d
     """Land a generated dataset the size of the input tables and return its rows read back."""
     work_dir = work_dir or new_work_dir(spark, "generated")
     return synthetic.write_dataset(spark, load_profile(spark, tables_dir, seed), work_dir)
+
+
+# Store monitoring ------------------------------------------------------------------
+
+
+def model_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many products the two models' stored lists share, per serving day and advertiser."""
+    return serving.model_overlap(_store(spark, tables_dir))
+
+
+def list_changes_between_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products kept, added and dropped by each stored list from one serving day to the next."""
+    return serving.list_changes(_store(spark, tables_dir))

@@ -249,3 +249,26 @@ SELECT 'ads_views' AS log, advertiser_id, product_id, type,
 UNION ALL
 SELECT 'product_views', advertiser_id, product_id, NULL,
        TRY_CAST(regexp_extract(file_path, 'date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1) AS DATE) FROM product_views"""
+
+MODEL_OVERLAP_SQL = """
+WITH p AS (SELECT DISTINCT date, advertiser_id, model, product_id FROM recommendations)
+SELECT date, advertiser_id,
+       count(DISTINCT product_id) FILTER (WHERE model = 'TopCTR') AS top_ctr_products,
+       count(DISTINCT product_id) FILTER (WHERE model = 'TopProduct') AS top_product_products,
+       (SELECT count(*) FROM p a JOIN p b ON a.product_id = b.product_id AND a.date = b.date
+          AND a.advertiser_id = b.advertiser_id AND a.model = 'TopCTR' AND b.model = 'TopProduct'
+        WHERE a.date = p.date AND a.advertiser_id = p.advertiser_id) AS shared_products
+FROM p GROUP BY date, advertiser_id"""
+
+LIST_CHANGES_BETWEEN_DAYS_SQL = """
+WITH p AS (SELECT DISTINCT advertiser_id, model, date, product_id FROM recommendations),
+l AS (SELECT DISTINCT advertiser_id, model, date FROM p)
+SELECT t.advertiser_id, t.model, t.date,
+  (SELECT count(*) FROM p x WHERE x.advertiser_id = t.advertiser_id AND x.model = t.model AND x.date = t.date
+     AND EXISTS (SELECT 1 FROM p y WHERE y.advertiser_id = x.advertiser_id AND y.model = x.model AND y.date = x.date - 1 AND y.product_id = x.product_id)) AS kept,
+  (SELECT count(*) FROM p x WHERE x.advertiser_id = t.advertiser_id AND x.model = t.model AND x.date = t.date
+     AND NOT EXISTS (SELECT 1 FROM p y WHERE y.advertiser_id = x.advertiser_id AND y.model = x.model AND y.date = x.date - 1 AND y.product_id = x.product_id)) AS added,
+  (SELECT count(*) FROM p y WHERE y.advertiser_id = t.advertiser_id AND y.model = t.model AND y.date = t.date - 1
+     AND NOT EXISTS (SELECT 1 FROM p x WHERE x.advertiser_id = y.advertiser_id AND x.model = y.model AND x.date = t.date AND x.product_id = y.product_id)) AS dropped
+FROM l t
+WHERE EXISTS (SELECT 1 FROM l b WHERE b.advertiser_id = t.advertiser_id AND b.model = t.model AND b.date = t.date - 1)"""

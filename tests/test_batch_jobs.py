@@ -40,6 +40,8 @@ JOBS = {
     "current_lists_export": (batch.current_lists_export, {"as_of": "2025-11-10"}, sql.CURRENT_LISTS_EXPORT_SQL),
     "history_all_advertisers": (batch.history_all_advertisers, {"as_of": "2025-11-10"}, sql.HISTORY_ALL_ADVERTISERS_SQL),
     "land_raw_logs": (batch.land_raw_logs, {}, sql.LAND_RAW_LOGS_SQL),
+    "model_overlap": (batch.model_overlap, {}, sql.MODEL_OVERLAP_SQL),
+    "list_changes_between_days": (batch.list_changes_between_days, {}, sql.LIST_CHANGES_BETWEEN_DAYS_SQL),
 }
 
 ORDERED = {"stats_by_model", "lookup_recommendations", "recommendation_history"}
