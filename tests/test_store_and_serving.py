@@ -87,3 +87,18 @@ def test_lookup_prunes_date_folders(spark, scratch):
     store.upsert(worked_batch(spark), staging=f"{scratch}/s1")
     plan = serving.lookup(store.read(), "A", "TopCTR", "2026-05-03")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_replayed_upsert_reapplies_its_staged_merge(spark, scratch):
+    store = RecommendationStore(spark, f"{scratch}/store")
+    store.upsert(worked_batch(spark), staging=f"{scratch}/s1")
+    before = rows(store.read())
+    short = b.store_rows(spark, [("A", "TopProduct", "p2", 1, "2026-05-03")])
+    store.upsert(short, staging=f"{scratch}/s2")
+    after = rows(store.read())
+    # Simulate a stop that lost the replaced date folder, then replay the same batch.
+    import shutil
+    shutil.rmtree(f"{scratch}/store/date=2026-05-03")
+    store.upsert(short, staging=f"{scratch}/s2")
+    assert rows(store.read()) == after
+    assert len(before) == len(after) == 10
