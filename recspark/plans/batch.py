@@ -195,7 +195,7 @@ def validate_landed_files(spark: SparkSession, tables_dir: str, work_dir: str |
     work_dir = work_dir or new_work_dir(spark, "validate-landed-files")
     problems = quality.header_problems(Tables(spark, tables_dir).landed_files)
     path = f"{work_dir}/quarantine"
-    problems.write.mode("overwrite").parquet(path)
+    problems.write.mode("errorifexists").parquet(path)
     return spark.read.schema(problems.schema).parquet(path)
 
 
@@ -280,7 +280,7 @@ def current_lists_export(
     work_dir = work_dir or new_work_dir(spark, "current-lists")
     day = serving.current_lists(_store(spark, tables_dir), as_of)
     path = f"{work_dir}/current_lists/date={dt.date.fromisoformat(str(as_of)).isoformat()}"
-    day.sortWithinPartitions("advertiser_id", "model", "rank").write.mode("overwrite").parquet(path)
+    day.sortWithinPartitions("advertiser_id", "model", "rank").write.mode("errorifexists").parquet(path)
     return spark.read.schema(day.schema).parquet(path)
 
 
@@ -306,7 +306,7 @@ def history_all_advertisers(
     (
         bucketed.repartition("advertiser_bucket")
         .sortWithinPartitions("advertiser_id", F.col("date").desc(), "rank", "model")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("advertiser_bucket")
         .parquet(path)
     )
