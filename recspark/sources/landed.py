@@ -142,14 +142,25 @@ def read_landed_files(
         if require:
             require_days(manifest, days, logs=(log,))
         files = files.where(F.col("folder_date").isin(days))
-    groups = files.groupBy("header").agg(F.collect_list("file_path").alias("paths")).collect()
+    listed = [(r["file_path"], r["header"]) for r in files.select("file_path", "header").collect()]
+    return read_files(spark, root, log, listed)
+
+
+def read_files(
+    spark: SparkSession, root: str, log: str, files: Sequence[tuple[str, str | None]]
+) -> DataFrame:
+    """Rows of the given ``(relative path, header)`` files of one log.
+
+    Files are grouped by header and each group is read with a schema in that
+    header's order; a null header means the declared order.
+    """
+    _check_log(log)
     root_uri = qualified(spark, root)
     declared = ",".join(LOG_COLUMNS[log])
-    parts = []
-    for group in groups:
-        header = (group["header"] or declared).split(",")
-        paths = [f"{root_uri}/{p}" for p in group["paths"]]
-        parts.append(_read_group(spark, paths, header, log, root_uri))
+    groups: dict[str, list[str]] = {}
+    for path, header in files:
+        groups.setdefault(header or declared, []).append(f"{root_uri}/{path}")
+    parts = [_read_group(spark, paths, header.split(","), log, root_uri) for header, paths in sorted(groups.items())]
     if not parts:
         return _empty_log(spark, log)
     out = parts[0]
