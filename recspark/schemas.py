@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DateType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
