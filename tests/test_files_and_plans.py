@@ -171,3 +171,18 @@ def test_generator_ignores_partitioning(spark):
     assert all((r[0], r[1]) in catalog for r in one)
     ids = [r["advertiser_id"] for r in synthetic.generate_advertisers(spark, small).collect()]
     assert all(len(i) == 20 and i.isalnum() and i.upper() == i for i in ids)
+
+
+def test_command_line_daily_run(spark, scratch):
+    from recspark.__main__ import main
+
+    m = _worked_files(spark, f"{scratch}/landing")
+    m.write.parquet(f"{scratch}/manifest")
+    b.advertisers(spark, b.WORKED_ADVERTISERS).write.parquet(f"{scratch}/advertisers")
+    code = main([
+        "daily", "--landing", f"{scratch}/landing", "--manifest", f"{scratch}/manifest",
+        "--advertisers", f"{scratch}/advertisers", "--store", f"{scratch}/store",
+        "--stage", f"{scratch}/stage", "--day", "2026-05-03",
+    ])
+    assert code == 0
+    assert RecommendationStore(spark, f"{scratch}/store").read().count() == 10
