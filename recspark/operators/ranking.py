@@ -38,49 +38,73 @@ def top_n(
     return rank_within(df, partition_by, order_by, name).where(F.col(name) <= n)
 
 
-def global_position(
-    df: DataFrame,
-    outer: str,
-    inner: str,
-    within: Sequence[Column],
-    name: str = "position",
-) -> DataFrame:
-    """Number rows 1..N in the order ``outer, inner, *within`` (both keys ascending).
+def _sorted_and_numbered(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order_by``, with ``_part`` and ``_index``.
 
-    No step runs the whole table through one task, and nothing depends on
-    sampling (a range sort samples its input, and two reads of a shuffle can
-    disagree):
+    ``_index`` is a row's place inside its partition. The result is
+    checkpointed (written under the session's checkpoint directory) because
+    a range exchange samples its input, and two evaluations could draw
+    different partition bounds; every later step reads this one copy.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+    # monotonically_increasing_id puts the partition id in the upper 31 bits and
+    # the row's index within its partition in the lower 33.
+    numbered = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_index", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    return numbered.checkpoint(eager=True)
 
-    * rows are numbered inside their ``(outer, inner)`` group;
-    * each group's size gives its start: the running total of earlier
-      ``outer`` values (one row per value, e.g. per day) plus the running total
-      of earlier ``inner`` groups inside the same ``outer`` value;
-    * a row's position is its group's start plus its number in the group.
 
-    ``within`` must make the order total inside a group.
+def global_position(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number rows 1..N in one total order, spread over all tasks.
+
+    Rows are range-partitioned on the order, so partition k holds a
+    contiguous slice of it; a row's position is the number of rows in earlier
+    partitions plus its index in its own. The partition sizes (one row per
+    partition) are broadcast. ``order_by`` must be a total order.
     """
-    numbered = rank_within(df, [outer, inner], within, name="_in_group")
-    # Sizes come from the numbered rows, so both branches read one shuffle.
-    groups = numbered.groupBy(outer, inner).agg(F.max("_in_group").cast("long").alias("_size"))
-    before = Window.unboundedPreceding
-    outer_sizes = groups.groupBy(outer).agg(F.sum("_size").alias("_outer_size"))
-    outer_starts = outer_sizes.select(
-        outer,
+    numbered = _sorted_and_numbered(df, order_by)
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
         F.coalesce(
-            F.sum("_outer_size").over(Window.orderBy(outer).rowsBetween(before, -1)), F.lit(0)
-        ).alias("_outer_start"),
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
-    inner_starts = groups.select(
-        outer,
-        inner,
+    # One row per partition of the sort: bounded by the partition count.
+    placed = numbered.join(F.broadcast(offsets), "_part")
+    return placed.withColumn(name, F.col("_offset") + F.col("_index") + F.lit(1)).drop("_part", "_index", "_offset")
+
+
+def rank_in_groups(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "rank"
+) -> DataFrame:
+    """Number rows 1..n inside each group, without sending a whole group to one task.
+
+    The same numbering as :func:`rank_within`, for rankings with no cut, where
+    one group (a very busy advertiser) can be large. Rows are sorted globally
+    by group, then order; a group may span several partitions, so its rows
+    are numbered by the group's rows in earlier partitions (a running sum over
+    at most one row per partition it spans) plus their index among the
+    group's rows in their own partition.
+    """
+    keys = list(partition_by)
+    numbered = _sorted_and_numbered(df, [F.col(k).asc() for k in keys] + list(order_by))
+    pieces = numbered.groupBy("_part", *keys).agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_index").alias("_first")
+    )
+    starts = pieces.select(
+        "_part",
+        *keys,
+        "_first",
         F.coalesce(
-            F.sum("_size").over(Window.partitionBy(outer).orderBy(inner).rowsBetween(before, -1)),
+            F.sum("_size").over(
+                Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+            ),
             F.lit(0),
-        ).alias("_inner_start"),
-    )
-    # One row per distinct outer value (days): a side bounded by the calendar.
-    starts = inner_starts.join(F.broadcast(outer_starts), outer).select(
-        outer, inner, (F.col("_outer_start") + F.col("_inner_start")).alias("_start")
+        ).alias("_before"),
     )
-    placed = numbered.join(starts, [outer, inner])
-    return placed.withColumn(name, F.col("_start") + F.col("_in_group")).drop("_start", "_in_group")
+    placed = numbered.join(starts, ["_part", *keys])
+    value = F.col("_before") + F.col("_index") - F.col("_first") + F.lit(1)
+    return placed.withColumn(name, value.cast("int")).drop("_part", "_index", "_first", "_before")

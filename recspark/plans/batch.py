@@ -130,9 +130,8 @@ def sort_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All CTR scores in one global order, numbered 1..N."""
     ads, _ = _active_logs(Tables(spark, tables_dir))
     scores = events.ctr_scores(ads)
-    placed = global_position(
-        scores, "date", "advertiser_id", [F.col("ctr").desc(), F.col("product_id").asc()]
-    )
+    order = [F.col("date").asc(), F.col("advertiser_id").asc(), F.col("ctr").desc(), F.col("product_id").asc()]
+    placed = global_position(scores, order)
     return placed.select("date", "advertiser_id", "product_id", "click", "impression", "ctr", "position")
 
 

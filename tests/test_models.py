@@ -83,13 +83,29 @@ def test_global_position_matches_a_single_sort(spark):
     counts = [(a, f"p{i}", "impression", 1 + (i * 7) % 5) for a in "AB" for i in range(30)]
     counts += [(a, f"p{i}", "click", i % 3) for a in "AB" for i in range(30) if i % 3]
     scores = ctr_scores(keep_active(b.ads(spark, counts), adv))
-    placed = global_position(scores, "date", "advertiser_id", [F.col("ctr").desc(), F.col("product_id").asc()])
+    placed = global_position(scores, [F.col("date"), F.col("advertiser_id"), F.col("ctr").desc(), F.col("product_id").asc()])
     got = [(r["advertiser_id"], r["product_id"]) for r in placed.orderBy("position").collect()]
     want = [(r["advertiser_id"], r["product_id"]) for r in scores.orderBy("date", "advertiser_id", F.col("ctr").desc(), "product_id").collect()]
     assert got == want
     assert [r["position"] for r in placed.orderBy("position").collect()] == list(range(1, len(want) + 1))
 
 
+def test_rank_in_groups_splits_a_large_group(spark):
+    adv = b.advertisers(spark, ["A", "B"])
+    rows = b.views(spark, [("A", f"p{i:03d}", 1 + i % 7) for i in range(400)] + [("B", f"q{i}", 1) for i in range(5)])
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        ranked = views_ranked(keep_active(rows, adv))
+        got = {(r["advertiser_id"], r["product_id"]): r["rank"] for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expect_a = sorted(((1 + i % 7), f"p{i:03d}") for i in range(400))
+    expect_a = sorted(expect_a, key=lambda t: (-t[0], t[1]))
+    assert [got[("A", p)] for _, p in expect_a] == list(range(1, 401))
+    assert sorted(got[("B", f"q{i}")] for i in range(5)) == [1, 2, 3, 4, 5]
+
+
 def test_views_ranked_has_no_cut(spark):
     adv = b.advertisers(spark, ["A"])
     rows = b.views(spark, [("A", f"p{i:02d}", 1 + i % 4) for i in range(30)])
