@@ -49,7 +49,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"recspark-{args.command}").getOrCreate()
+    # A batch job needs no web UI; stage and task times are in the event log.
+    spark = (
+        SparkSession.builder.appName(f"recspark-{args.command}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     manifest = spark.read.schema(LANDED_FILES_SCHEMA).parquet(args.manifest)
     advertisers = spark.read.schema(ADVERTISERS_SCHEMA).parquet(args.advertisers)
     store = RecommendationStore(spark, args.store)
