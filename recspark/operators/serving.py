@@ -225,3 +225,11 @@ def list_changes(store: DataFrame) -> DataFrame:
     return per_day.where((F.col("_has_today") == 1) & (F.col("_had_before") == 1)).select(
         "advertiser_id", "model", "date", "kept", "added", "dropped"
     )
+
+
+def lists_per_day(store: DataFrame) -> DataFrame:
+    """Per serving day and model: stored rows and advertisers with a list."""
+    return store.groupBy("date", "model").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("advertiser_id").alias("advertisers"),
+    )

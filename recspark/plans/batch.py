@@ -388,3 +388,8 @@ def model_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_changes_between_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products kept, added and dropped by each stored list from one serving day to the next."""
     return serving.list_changes(_store(spark, tables_dir))
+
+
+def lists_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows and listed advertisers per serving day and model."""
+    return serving.lists_per_day(_store(spark, tables_dir))

@@ -272,3 +272,7 @@ SELECT t.advertiser_id, t.model, t.date,
      AND NOT EXISTS (SELECT 1 FROM p x WHERE x.advertiser_id = y.advertiser_id AND x.model = y.model AND x.date = t.date AND x.product_id = y.product_id)) AS dropped
 FROM l t
 WHERE EXISTS (SELECT 1 FROM l b WHERE b.advertiser_id = t.advertiser_id AND b.model = t.model AND b.date = t.date - 1)"""
+
+LISTS_PER_DAY_SQL = """
+SELECT date, model, count(*) AS rows, count(DISTINCT advertiser_id) AS advertisers
+FROM recommendations GROUP BY date, model"""

@@ -42,6 +42,7 @@ JOBS = {
     "land_raw_logs": (batch.land_raw_logs, {}, sql.LAND_RAW_LOGS_SQL),
     "model_overlap": (batch.model_overlap, {}, sql.MODEL_OVERLAP_SQL),
     "list_changes_between_days": (batch.list_changes_between_days, {}, sql.LIST_CHANGES_BETWEEN_DAYS_SQL),
+    "lists_per_day": (batch.lists_per_day, {}, sql.LISTS_PER_DAY_SQL),
 }
 
 ORDERED = {"stats_by_model", "lookup_recommendations", "recommendation_history"}
