@@ -186,3 +186,27 @@ def test_command_line_daily_run(spark, scratch):
     ])
     assert code == 0
     assert RecommendationStore(spark, f"{scratch}/store").read().count() == 10
+
+
+def test_stream_counts_parse_quoted_fields_like_the_batch_reader(spark, scratch):
+    from recspark.streaming.counts import run_counts
+
+    landing = f"{scratch}/landing"
+    # Made-up view files: quoted ids with a comma and a doubled quote, an empty
+    # product, and a reordered header.
+    write_file(landing, "raw/product_views/date=2026-05-02/a.csv",
+               'advertiser_id,product_id,date\nA,"p,1",2026-05-02\nA,"p,1",2026-05-02\nA,"q""x",\nA,,2026-05-02\n', T0)
+    write_file(landing, "raw/product_views/date=2026-05-03/b.csv",
+               "product_id,advertiser_id\np2,A\np2,B\n", T0 + dt.timedelta(hours=1))
+    m = manifest(spark, [
+        ("raw/product_views/date=2026-05-02/a.csv", "product_views", T0, "advertiser_id,product_id,date"),
+        ("raw/product_views/date=2026-05-03/b.csv", "product_views", T0 + dt.timedelta(hours=1), "product_id,advertiser_id"),
+    ])
+    counts = run_counts(spark, landing, "product_views", m, b.advertisers(spark, ["A"]),
+                        f"{scratch}/counts", f"{scratch}/state", files_per_batch=1)
+    got = sorted((str(r["date"]), r["advertiser_id"], r["product_id"], r["views"]) for r in counts.collect())
+    assert got == [("2026-05-03", "A", "p,1", 2), ("2026-05-03", "A", 'q"x', 1), ("2026-05-04", "A", "p2", 1)]
+    batch = read_landed_files(spark, landing, m, "product_views")
+    assert sorted((r["advertiser_id"], r["product_id"] or "") for r in batch.collect()) == sorted(
+        [("A", "p,1"), ("A", "p,1"), ("A", 'q"x'), ("A", ""), ("A", "p2"), ("B", "p2")]
+    )
