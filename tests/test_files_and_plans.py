@@ -102,8 +102,10 @@ def test_daily_run_from_files(spark, scratch):
     audit = report.audit.first()
     assert (audit["ads_rows"], audit["ads_active_rows"], audit["product_view_rows"], audit["product_view_active_rows"],
             audit["rows_written"], audit["active_advertisers"]) == (40, 38, 25, 21, 10, 3)
-    assert os.path.isdir(f"{scratch}/stage/ads_views_filtered/date=2026-05-03")
-    assert os.path.isdir(f"{scratch}/stage/top_ctr/date=2026-05-03")
+    day = f"{scratch}/stage/date=2026-05-03"
+    assert sorted(os.listdir(day)) == [
+        "stage=ads_views_filtered", "stage=audit", "stage=product_views_filtered", "stage=top_ctr", "stage=top_product",
+    ]
 
 
 def test_missing_folder_fails_before_any_write(spark, scratch):
@@ -210,3 +212,14 @@ def test_stream_counts_parse_quoted_fields_like_the_batch_reader(spark, scratch)
     assert sorted((r["advertiser_id"], r["product_id"] or "") for r in batch.collect()) == sorted(
         [("A", "p,1"), ("A", "p,1"), ("A", 'q"x'), ("A", ""), ("A", "p2"), ("B", "p2")]
     )
+
+
+def test_daily_run_with_csv_stage_files(spark, scratch):
+    m = _worked_files(spark, f"{scratch}/landing")
+    store = RecommendationStore(spark, f"{scratch}/store")
+    report = run_daily(spark, LandedLogs(spark, f"{scratch}/landing", m), b.advertisers(spark, b.WORKED_ADVERTISERS),
+                       store, f"{scratch}/stage", "2026-05-03", stage_format="csv")
+    assert store.read().count() == 10
+    assert report.audit.first()["rows_written"] == 10
+    listed = os.listdir(f"{scratch}/stage/date=2026-05-03/stage=top_ctr")
+    assert any(name.endswith(".csv") for name in listed)
