@@ -227,30 +227,37 @@ def advertisers_without_lists(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommendation store as it stands in the tables folder."""
     return Tables(spark, tables_dir).recommendations
 
 
 def recommendation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows in the recommendation store, as a one-row ``total``."""
     return serving.recommendation_count(_store(spark, tables_dir))
 
 
 def stats_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-wide rows, exact distinct advertisers and dates, and the latest date."""
     return serving.stats_global(_store(spark, tables_dir))
 
 
 def stats_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows per model, ordered by model."""
     return serving.stats_by_model(_store(spark, tables_dir))
 
 
 def stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary record: store-wide totals plus per-model counts as a sorted array."""
     return serving.stats(_store(spark, tables_dir))
 
 
 def stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-wide totals with sketched distinct counts, for very large stores."""
     return serving.stats_approx(_store(spark, tables_dir))
 
 
 def duplicate_products_in_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products stored at more than one rank of a list (left by a shorter rerun)."""
     return serving.duplicate_products(_store(spark, tables_dir))
 
 
