@@ -24,3 +24,15 @@ def test_history_export_bucket_holds_each_advertisers_history(spark, scratch):
     want = sorted((str(r["date"]), r["model"], r["product_id"], r["rank"]) for r in serving.history(store, adv, "2025-11-10").collect())
     assert got == want and got
     assert len([d for d in os.listdir(f"{scratch}/history") if d.startswith("advertiser_bucket=")]) <= serving.HISTORY_BUCKETS
+
+
+def test_current_lists_export_is_one_folder_for_the_day(spark, scratch):
+    folder = data_dir("sf0.01")
+    export = batch.current_lists_export(spark, folder, "2025-11-10", work_dir=scratch)
+    path = f"{scratch}/current_lists/date=2025-11-10"
+    assert os.listdir(f"{scratch}/current_lists") == ["date=2025-11-10"]
+    store = Tables(spark, folder).recommendations
+    want = store.where(F.col("date") == F.lit("2025-11-10").cast("date")).count()
+    assert export.count() == want == spark.read.parquet(path).count()
+    keys = export.select("advertiser_id", "model", "rank").distinct().count()
+    assert keys == want
