@@ -14,6 +14,9 @@ Layout:
               stage files, JDBC, the synthetic load-test generator)
   plans/      whole jobs: the daily/range/backfill run and table reports
   streaming/  incremental refresh and running counts as files land
+
+``python -m recspark`` runs the daily, range, backfill and refresh jobs from
+the command line.
 """
 
 __all__ = ["schemas"]
