@@ -1,4 +1,4 @@
-"""Serving exports: one advertiser's history is found in its own bucket folder."""
+"""Serving exports land where readers look for them; the CTR scan reads only what it needs."""
 
 import os
 
@@ -36,3 +36,10 @@ def test_current_lists_export_is_one_folder_for_the_day(spark, scratch):
     assert export.count() == want == spark.read.parquet(path).count()
     keys = export.select("advertiser_id", "model", "rank").distinct().count()
     assert keys == want
+
+
+def test_ctr_scan_pushes_filters_and_prunes_columns(spark):
+    plan = batch.ctr_scores(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(product_id), In(type, [click,impression]), IsNotNull(advertiser_id)]" in plan
+    assert "ReadSchema: struct<advertiser_id:string,product_id:string,type:string,file_path:string>" in plan
+    assert "file_time" not in plan.split("ReadSchema: struct<advertiser_id:string,product_id:string,type")[1].split(">")[0]
