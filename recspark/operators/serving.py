@@ -233,3 +233,9 @@ def lists_per_day(store: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("advertiser_id").alias("advertisers"),
     )
+
+
+def stats_json(store: DataFrame) -> DataFrame:
+    """The :func:`stats` record as one JSON text column ``stats``, ready for an HTTP response."""
+    record = stats(store)
+    return record.select(F.to_json(F.struct(*record.columns)).alias("stats"))

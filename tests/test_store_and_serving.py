@@ -102,3 +102,17 @@ def test_replayed_upsert_reapplies_its_staged_merge(spark, scratch):
     store.upsert(short, staging=f"{scratch}/s2")
     assert rows(store.read()) == after
     assert len(before) == len(after) == 10
+
+
+def test_stats_as_json_text(spark):
+    import json
+
+    store = b.store_rows(spark, [("A", "TopCTR", "p1", 1, "2026-05-03"), ("B", "TopProduct", "p2", 1, "2026-05-04")])
+    doc = json.loads(serving.stats_json(store).first()["stats"])
+    assert doc == {
+        "total_recommendations": 2,
+        "distinct_advertisers": 2,
+        "distinct_dates": 2,
+        "latest_date": "2026-05-04",
+        "by_model": [{"model": "TopCTR", "total": 1}, {"model": "TopProduct", "total": 1}],
+    }
