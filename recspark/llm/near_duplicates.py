@@ -10,11 +10,11 @@ reaches a threshold. Signatures find every linked pair without comparing all:
   two of the three then agree. Each choice of two gives one signature: the
   hash of the set's shingles there. Linked sets share at least one signature.
 
-Sets that share a signature are compared exactly. Within a signature they are
-first compared with one leader each, a new one every round, and only while
-they lie in different groups; pairs that are left when few remain are
-compared one by one. So a large group of copies costs about one comparison per
-member, and no link between different groups is lost.
+Sets that share a signature are compared exactly, in rounds. In a round each
+set is compared with one leader of its signature, and only while the two lie
+in different groups. Once a round finds few links, what is left is compared
+in blocks, and only the links leave them. So a large group of copies costs
+about one comparison per member, and no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 
 from recspark.llm.arrow_text import WHITE_SPACE, mix, shingle_hashes, slices, word_hashes, word_spans
 
-#: Leader rounds go on while more pairs than this many per member are left, and links still turn up.
-PAIRS_PER_MEMBER = 2
+#: Rounds go on while they find a link for this many sets, or more often.
+SETS_PER_LINK = 50
+#: Sets are compared in blocks of about so many shingles.
+BLOCK_SHINGLES = 100_000
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -147,14 +149,67 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
     return pairs.join(left, "a").join(right, "b").where(both * similarity.denominator >= union * similarity.numerator).select("a", "b")
 
 
-def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
+def _link_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    """Links between the sets of two blocks, left and right: for each set on the left, one into each other group."""
+    for batch in batches:
+        for row in range(len(batch)):
+            keys, labels, sizes, shingles = [], [], [], []
+            for side in ("left", "right"):
+                sets = batch.column(side)[row].values
+                lists = sets.field("shingles")
+                keys.append(np.asarray(sets.field("set_key")))
+                labels.append(np.asarray(sets.field("label")))
+                sizes.append(np.diff(np.asarray(lists.offsets)).astype(np.int64))
+                shingles.append(np.asarray(lists.flatten()))
+            owner = np.repeat(np.arange(len(keys[1])), sizes[1])
+            order = np.argsort(shingles[1], kind="stable")
+            found, owner = shingles[1][order], owner[order]
+            low, high = np.searchsorted(found, shingles[0], "left"), np.searchsorted(found, shingles[0], "right")
+            ends = np.cumsum(sizes[0])
+            a_keys, b_keys = [], []
+            for k, (start, end) in enumerate(zip((ends - sizes[0]).tolist(), ends.tolist())):
+                first, n = low[start:end], high[start:end] - low[start:end]
+                places = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                both = np.bincount(owner[places], minlength=len(keys[1]))
+                near = both * similarity.denominator >= (sizes[0][k] + sizes[1] - both) * similarity.numerator
+                near = np.flatnonzero(near & (labels[1] != labels[0][k]))
+                near = near[np.unique(labels[1][near], return_index=True)[1]]
+                a_keys.append(np.full(len(near), keys[0][k]))
+                b_keys.append(keys[1][near])
+            yield pa.record_batch([pa.array(np.concatenate(a_keys)), pa.array(np.concatenate(b_keys))], ["a", "b"])
+
+
+def _compare_all(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links that join all groups which any link joins, among sets that signatures connect, directly or not.
+
+    A group with many sets has blocks of its own, which aren't compared with each other.
+    """
+    least = placed.groupBy("signature").agg(F.min("set_key").alias("b"))
+    own = placed.select("set_key", "label").distinct()
+    connected = label_components(own.select(F.col("set_key").alias("node")), placed.join(least, "signature").select(F.col("set_key").alias("a"), "b"))
+    held = connected.select(F.col("node").alias("set_key"), F.col("label").alias("cluster")).join(own, "set_key").join(sets, "set_key").checkpoint()
+    size = F.sum(F.size("shingles"))
+    large = held.groupBy("cluster", "label").agg(size.alias("size")).withColumn("only", F.when(F.col("size") >= BLOCK_SHINGLES, F.col("label")))
+    blocks = large.groupBy("cluster", "only").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    cut = held.join(large.select("cluster", "label", "only"), ["cluster", "label"]).alias("h").join(
+        blocks.alias("b"), (F.col("h.cluster") == F.col("b.cluster")) & F.col("h.only").eqNullSafe(F.col("b.only"))
+    ).select("h.*", F.struct(F.coalesce("h.only", F.lit(0)).alias("only"), F.pmod(F.xxhash64("set_key"), "blocks").alias("number")).alias("block"))
+    cut = cut.groupBy("cluster", "only", "block").agg(F.collect_list(F.struct("set_key", "label", "shingles")).alias("left")).checkpoint()
+    other = cut.select("cluster", F.col("only").alias("other_only"), F.col("block").alias("other"), F.col("left").alias("right"))
+    both = cut.join(other, "cluster").where("block <= other and (only is null or other_only is null or only != other_only)")
+    tasks = int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return both.select("left", "right").repartition(tasks).mapInArrow(partial(_link_blocks, similarity=similarity), "a long, b long")
+
+
+def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5), most_broadcast: int = 1_000_000) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id it reaches by links.
 
     Words are runs of non-space characters with A-Z lower-cased; a text with
     fewer words than ``width`` has its whole sequence as one shingle. A null
     or wordless text has no shingles and stays alone. Only ``doc_id`` (integer,
     unique) and ``text`` are read; other columns are ignored. Rows without a
-    doc_id are left out. An empty table gives an empty result.
+    doc_id are left out. An empty table gives an empty result. The ids of
+    texts to compare are broadcast up to ``most_broadcast``, else joined by shuffle.
     """
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     described = texts.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, set_key long").checkpoint()
@@ -167,41 +222,38 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
         .mapInArrow(partial(_sign, width=width, similarity=similarity), "signature long, set_key long")
         .repartition("signature")
     )
-    repeated = signed.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
-    members = signed.join(repeated.select("signature"), "signature").distinct().checkpoint()
-    nodes = members.select(F.col("set_key").alias("node")).distinct()
-    wanted = firsts.join(nodes, firsts.set_key == nodes.node, "left_semi").select("doc_id")
+    # Near copies share dozens of signatures. Signatures with the same extremes, by value and by hash, have the
+    # same members, or nearly; they are taken as one. Joining two that differ only adds comparisons.
+    extremes = [f(column) for column in ("set_key", F.xxhash64("set_key")) for f in (F.min, F.max)]
+    repeated = signed.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.xxhash64(*extremes).alias("bucket"))
+    members = signed.join(repeated.where("low < high"), "signature").select(F.col("bucket").alias("signature"), "set_key").distinct().checkpoint()
+    nodes = members.select(F.col("set_key").alias("node")).distinct().checkpoint()
+    wanted = firsts.join(nodes, firsts.set_key == nodes.node, "left_semi").select("doc_id").checkpoint()
+    if wanted.count() <= most_broadcast:
+        wanted = F.broadcast(wanted)
     sets = texts.join(wanted, "doc_id").select("text").mapInArrow(partial(_list_sets, width=width), "set_key long, shingles array<long>").checkpoint()
 
-    links, labels, turn, stalled = None, nodes.select("node", F.col("node").alias("label")), 0, False
-    while True:
+    links, labels, turn, last = None, nodes.select("node", F.col("node").alias("label")), 0, False
+    while not last:
         placed = members.join(labels, members.set_key == labels.node).select("signature", "set_key", "label")
-        unsettled = (
-            placed.groupBy("signature", "label").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("signature").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("settled"))
-            .where("n * n > settled").checkpoint()
-        )
-        size = unsettled.agg(F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("settled")) / 2).alias("pairs")).first()
-        if size.members is None:
+        mixed = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        placed = placed.join(mixed.select("signature"), "signature").checkpoint()
+        n_sets = placed.select("set_key").distinct().count()
+        if not n_sets:
             break
-        placed = placed.join(unsettled.select("signature"), "signature").checkpoint()
-        last = stalled or size.pairs <= PAIRS_PER_MEMBER * size.members
+        members = placed.select("signature", "set_key")  # what is settled stays so
+        last = turn > 0 and found.count() * SETS_PER_LINK < n_sets
         if last:
-            other = placed.select("signature", F.col("set_key").alias("b"), F.col("label").alias("b_label"))
-            pairs = placed.join(other, "signature").where("label < b_label")
+            found = _compare_all(placed, sets, similarity).checkpoint()
         else:
             leader = F.min_by(F.struct("set_key", "label"), F.xxhash64("set_key", F.lit(turn))).alias("leader")
             leaders = placed.groupBy("signature").agg(leader)
             leaders = leaders.select("signature", F.col("leader.set_key").alias("b"), F.col("leader.label").alias("b_label"))
             pairs = placed.join(leaders, "signature").where("label != b_label")
-        pairs = pairs.select(F.least("set_key", "b").alias("a"), F.greatest("set_key", "b").alias("b")).distinct()
-        found = _compare(pairs, sets, similarity).checkpoint()
-        stalled = found.isEmpty()
-        if not stalled:
-            links = found if links is None else links.unionByName(found)
-            labels = label_components(nodes, links).checkpoint()
-        if last:
-            break
+            pairs = pairs.select(F.least("set_key", "b").alias("a"), F.greatest("set_key", "b").alias("b")).distinct()
+            found = _compare(pairs, sets, similarity).checkpoint()
+        links = found if links is None else links.unionByName(found)
+        labels = label_components(nodes, links).checkpoint()
         turn += 1
 
     grouped = firsts.join(labels, firsts.set_key == labels.node).select("set_key", "label", "doc_id")
