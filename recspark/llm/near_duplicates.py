@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from recspark.llm.arrow_text import WHITE_SPACE, mix, shingle_hashes, slices, word_hashes, word_spans
 
 #: Rounds go on while they find a link for this many sets, or more often.
-SETS_PER_LINK = 50
+SETS_PER_LINK = 10
 #: Sets are compared in blocks of about so many shingles.
-BLOCK_SHINGLES = 100_000
+BLOCK_SHINGLES = 300_000
 
 
 def _signed(values: np.ndarray) -> pa.Array:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recspark.llm.arrow_text import slices
-from recspark.llm.pieces import PieceEncoder, read_text_file
+from recspark.llm.pieces import read_text_file, shared_encoder
 from recspark.operators.ranking import global_position
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -20,7 +20,7 @@ SLOTS = "length long, first long, last long, sequence long, offset long"
 
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, size: int) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(tokenizer_json)
+    encoder = shared_encoder(tokenizer_json)
     for rows, _, _ in slices(batches, "text"):
         ids, offsets = encoder.encode(rows.column("text").fill_null(""), end_id)
         out = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ class PieceEncoder:
     The ids of pieces seen before are kept, up to ``most_kept`` pieces; then the store starts anew.
     """
 
-    def __init__(self, tokenizer_json: str, most_kept: int = 400_000):
+    def __init__(self, tokenizer_json: str, most_kept: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -108,3 +109,9 @@ class PieceEncoder:
             own = lengths[rows]
             out[np.repeat(offsets[rows] - (np.cumsum(own) - own), own) + np.arange(own.sum())] = ids
         return out, offsets
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share what it has learnt."""
+    return PieceEncoder(tokenizer_json)

@@ -60,13 +60,13 @@ def labelled_samples(documents: DataFrame, most: int = 5_000) -> DataFrame:
     """Strings to train on (string, random), from ``most`` documents that hold no known form.
 
     Their words of 6 characters or more are the ordinary strings. The random
-    ones are digests of their ids, written in base 64 and in hexadecimal.
+    ones are digests made from their ids, in base 64 and in hexadecimal.
     """
     chosen = documents.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     clean = chosen.where(F.size(known_forms(F.col("text"))) == 0)
     ordinary = clean.select(F.explode(words(F.col("text"), WHITE_SPACE)).alias("string")).where(F.length("string") >= 6).distinct()
-    digest = F.sha2(F.col("doc_id").cast("string"), 256)
-    coded = F.array(F.base64(F.unhex(digest)), digest, F.upper(digest))
+    digests = F.transform(F.sequence(F.lit(1), F.lit(10)), lambda k: F.sha2(F.concat_ws("-", "doc_id", k), 256))
+    coded = F.flatten(F.transform(digests, lambda digest: F.array(F.base64(F.unhex(digest)), digest, F.upper(digest))))
     return ordinary.withColumn("random", F.lit(False)).unionByName(
         clean.select(F.explode(coded).alias("string")).withColumn("random", F.lit(True))
     )

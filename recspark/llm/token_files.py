@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recspark.llm.arrow_text import slices
 from recspark.llm.id_coder import Stripe, decode_ids, encode_ids
-from recspark.llm.pieces import PieceEncoder, read_text_file
+from recspark.llm.pieces import read_text_file, shared_encoder
 
 #: Documents are coded together up to this many ids; a longer one is coded alone, whole.
 STRIPE_IDS = 4 << 20
@@ -26,7 +26,7 @@ ARRAYS = ["alphabet", "shares", "block_words", "checksums", "words"]
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(tokenizer_json)
+    encoder = shared_encoder(tokenizer_json)
     held: list[np.ndarray] = []
     doc_ids: list[int] = []
     doc_tokens: list[int] = []
