@@ -76,17 +76,20 @@ def train_character_models(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each step from one character to the next, random over ordinary.
 
     Two first-order Markov models over LETTERS, from the samples' (string,
-    random). Every step counts half an occurrence more. The driver gets one
-    number for each pair of letters and label.
+    random). A step's chance leans on how common its second character is, with
+    the weight of 5 occurrences, so that rare steps are judged too. The driver
+    gets one number for each pair of letters and label.
     """
     size = len(LETTERS) + 1
     coded = samples.where("string is not null").select("random", _letters(F.col("string")).alias("s"))
     steps = coded.withColumn("step", F.explode(F.expr(f"transform(filter(s, (x, i) -> i > 0), (x, i) -> s[i] * {size} + x)")))
-    counts = np.full((2, size * size), 0.5)
+    counts = np.zeros((2, size * size))
     for row in steps.groupBy("random", "step").count().collect():
         counts[int(row["random"]), row["step"]] += row["count"]
     counts = counts.reshape(2, size, size)
-    chances = np.log(counts / counts.sum(axis=2, keepdims=True))
+    common = counts.sum(axis=1, keepdims=True) + 0.5
+    common /= common.sum(axis=2, keepdims=True)
+    chances = np.log((counts + 5 * common) / (counts.sum(axis=2, keepdims=True) + 5))
     return (chances[1] - chances[0]).reshape(-1)
 
 
