@@ -133,27 +133,14 @@ def stats(store: DataFrame) -> DataFrame:
 def stats_approx(store: DataFrame) -> DataFrame:
     """Store totals with sketched distinct counts instead of exact ones.
 
-    Exact distinct counts shuffle every distinct value; these merge
-    fixed-size HyperLogLog++ sketches, and recount exactly only when the
-    estimate is small (see :mod:`recspark.operators.distinct`). Each part
-    is a one-row aggregate; they are stacked and folded, with no join.
+    Exact distinct counts shuffle every distinct value; sketches of fixed size
+    are merged instead, in one pass.
     """
-    totals = store.agg(
-        F.count(F.lit(1)).alias("total_recommendations"), F.max("date").alias("latest_date")
-    )
-    advertisers = distinct_estimate(store, [], "advertiser_id", "approx_distinct_advertisers")
-    dates = distinct_estimate(store, [], "date", "approx_distinct_dates")
-    parts = ["total_recommendations", "latest_date", "approx_distinct_advertisers", "approx_distinct_dates"]
-    stacked = (
-        totals.unionByName(advertisers, allowMissingColumns=True)
-        .unionByName(dates, allowMissingColumns=True)
-        .select(*parts)
-    )
-    return stacked.agg(
-        F.coalesce(F.max("total_recommendations"), F.lit(0)).alias("total_recommendations"),
-        F.max("latest_date").alias("latest_date"),
-        F.coalesce(F.max("approx_distinct_advertisers"), F.lit(0.0)).alias("approx_distinct_advertisers"),
-        F.coalesce(F.max("approx_distinct_dates"), F.lit(0.0)).alias("approx_distinct_dates"),
+    return store.agg(
+        F.count(F.lit(1)).alias("total_recommendations"),
+        F.max("date").alias("latest_date"),
+        distinct_estimate("advertiser_id").alias("approx_distinct_advertisers"),
+        distinct_estimate("date").alias("approx_distinct_dates"),
     )
 
 

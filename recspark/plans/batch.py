@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.functions import folder_day, serving_day
+from recspark.functions.dates import serving_day_from_path
 from recspark.operators import events, models, quality, serving
 from recspark.operators.active import active_advertisers as distinct_active
 from recspark.operators.active import keep_active
@@ -90,7 +91,7 @@ def approx_candidates_per_list(spark: SparkSession, tables_dir: str) -> DataFram
     """
     _, views = _active_logs(Tables(spark, tables_dir))
     rows = events.with_serving_day(views).where(F.col("product_id").isNotNull())
-    return distinct_estimate(rows, ["date", "advertiser_id"], "product_id", "approx_products")
+    return rows.groupBy("date", "advertiser_id").agg(distinct_estimate("product_id").alias("approx_products"))
 
 
 # Models and ranking ---------------------------------------------------------
@@ -203,7 +204,12 @@ def reconcile_store(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> Dat
     t = Tables(spark, tables_dir)
     runnable = quality.runnable_serving_days(t.landed_files)
     both_cover = runnable.join(t.recommendations.select("date").distinct(), "date", "left_semi")
-    computed = models.recommend(t.ads_views, t.product_views, t.advertisers, n)
+    # Only the shared days are counted and ranked.
+    ads, views = (
+        log.withColumn("_serving", serving_day_from_path("file_path")).join(both_cover.withColumnRenamed("date", "_serving"), "_serving", "left_semi").drop("_serving")
+        for log in (t.ads_views, t.product_views)
+    )
+    computed = models.recommend(ads, views, t.advertisers, n)
     return quality.reconcile(t.recommendations, computed, both_cover)
 
 

@@ -30,9 +30,6 @@ from recspark.session import qualified
 
 CSV_OPTIONS = {
     "header": "true",
-    # The parser allocates buffers for this many columns per task; the logs have a
-    # handful, and a line with more is malformed (read as nulls in PERMISSIVE mode).
-    "maxColumns": "256",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

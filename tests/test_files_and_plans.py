@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from recspark.plans.daily import LandedLogs, run_backfill, run_daily, run_days
+from recspark.plans.daily import LandedLogs, filter_daily, run_backfill, run_daily, run_days
 from recspark.schemas import LANDED_FILES_SCHEMA
 from recspark.sources import synthetic
 from recspark.sources.jdbc import date_range_predicates, merge_statement
@@ -108,6 +108,39 @@ def test_daily_run_from_files(spark, scratch):
     ]
 
 
+def test_rerun_replaces_lists_that_are_now_empty(spark, scratch):
+    m = _worked_files(spark, f"{scratch}/landing")
+    logs = LandedLogs(spark, f"{scratch}/landing", m)
+    run_daily(spark, logs, b.advertisers(spark, b.WORKED_ADVERTISERS), RecommendationStore(spark, f"{scratch}/one"), f"{scratch}/stage", "2026-05-03")
+    store = RecommendationStore(spark, f"{scratch}/two")
+    report = run_daily(spark, logs, b.advertisers(spark, ["nobody"]), store, f"{scratch}/stage", "2026-05-03")
+    audit = report.audit.first()
+    assert (audit["ads_active_rows"], audit["product_view_active_rows"], audit["rows_written"]) == (0, 0, 0)
+    assert not store.exists() or store.read().count() == 0
+    assert filter_daily(spark, logs, b.advertisers(spark, ["nobody"]), f"{scratch}/stage", "2026-05-03").count() == 0
+
+
+def test_long_runs_count_every_day(spark, scratch):
+    entries = []
+    for day in range(1, 21):
+        for log, header, line in (("ads_views", "advertiser_id,product_id,type", "A,p,click\n"), ("product_views", "advertiser_id,product_id", "A,p\n")):
+            rel = f"raw/{log}/date=2026-05-{day:02d}/a.csv"
+            write_file(f"{scratch}/landing", rel, f"{header}\n{line * day}")
+            entries.append((rel, log, T0, header))
+    report = run_backfill(spark, LandedLogs(spark, f"{scratch}/landing", manifest(spark, entries)), b.advertisers(spark, ["A"]),
+                          RecommendationStore(spark, f"{scratch}/store"), f"{scratch}/stage")
+    got = {r["date"].day: (r["ads_rows"], r["product_view_active_rows"]) for r in report.audit.where("date < '2026-05-22'").collect()}
+    assert got == {day % 31 + 1: (day, day) for day in range(1, 21)}
+
+
+def test_a_line_with_many_fields_keeps_its_first_ones(spark, scratch):
+    rel = "raw/product_views/date=2026-05-02/a.csv"
+    write_file(scratch, rel, "advertiser_id,product_id\nA,p" + ",x" * 400 + "\nB,q\n")
+    m = manifest(spark, [(rel, "product_views", T0, "advertiser_id,product_id")])
+    rows = read_landed_files(spark, scratch, m, "product_views").select("advertiser_id", "product_id").collect()
+    assert sorted(map(tuple, rows)) == [("A", "p"), ("B", "q")]
+
+
 def test_missing_folder_fails_before_any_write(spark, scratch):
     m = _worked_files(spark, f"{scratch}/landing").where("log = 'ads_views'")
     store = RecommendationStore(spark, f"{scratch}/store")
