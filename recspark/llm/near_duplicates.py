@@ -33,7 +33,9 @@ from recspark.llm.arrow_text import WHITE_SPACE, mix, shingle_hashes, slices, wo
 #: Rounds go on while they find a link for this many sets, or more often.
 SETS_PER_LINK = 10
 #: Sets are compared in blocks of about so many shingles.
-BLOCK_SHINGLES = 300_000
+BLOCK_SHINGLES = 1_000_000
+#: Parts of the domain in which a set's shingles are counted, to rule out most pairs without their sets.
+COUNTED_PARTS = 64
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -104,9 +106,13 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, similarity: Fraction) -
 
 def _list_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for _, *text in slices(batches, "text"):
-        hashes, _, sizes, keys = _sets(text, width)
+        hashes, owner, sizes, keys = _sets(text, width)
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        yield pa.record_batch([_signed(keys), pa.ListArray.from_arrays(pa.array(offsets), _signed(hashes))], ["set_key", "shingles"])
+        part = owner * COUNTED_PARTS + (hashes % np.uint64(COUNTED_PARTS)).astype(np.int64)
+        counts = np.minimum(np.bincount(part, minlength=len(keys) * COUNTED_PARTS), 32_767).astype(np.int16)
+        places = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * COUNTED_PARTS)
+        lists = [pa.ListArray.from_arrays(pa.array(offsets), _signed(hashes)), pa.ListArray.from_arrays(places, pa.array(counts))]
+        yield pa.record_batch([_signed(keys), *lists], ["set_key", "shingles", "counts"])
 
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -142,7 +148,17 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    """The pairs (a, b) whose sets are similar enough.
+
+    Two sets differ at least by as much as their counts in each part of the
+    domain do. That rules out most pairs before their sets are brought together.
+    """
+    sizes = sets.select("set_key", F.size("shingles").alias("n"), "counts")
+    for k in "ab":
+        pairs = pairs.join(sizes.toDF(k, f"{k}_n", f"{k}_counts"), k)
+    apart = F.aggregate(F.zip_with("a_counts", "b_counts", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda sum_, x: sum_ + x)
+    most = (F.col("a_n") + F.col("b_n")) * (similarity.denominator - similarity.numerator)
+    pairs = pairs.where(apart * (similarity.denominator + similarity.numerator) <= most).select("a", "b").checkpoint()
     left, right = (sets.select(F.col("set_key").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
     both = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - both
@@ -231,7 +247,7 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
     wanted = firsts.join(nodes, firsts.set_key == nodes.node, "left_semi").select("doc_id").checkpoint()
     if wanted.count() <= most_broadcast:
         wanted = F.broadcast(wanted)
-    sets = texts.join(wanted, "doc_id").select("text").mapInArrow(partial(_list_sets, width=width), "set_key long, shingles array<long>").checkpoint()
+    sets = texts.join(wanted, "doc_id").select("text").mapInArrow(partial(_list_sets, width=width), "set_key long, shingles array<long>, counts array<short>").checkpoint()
 
     links, labels, turn, last = None, nodes.select("node", F.col("node").alias("label")), 0, False
     while not last:
