@@ -1,20 +1,30 @@
 """Similarity join on word shingles, and the groups its links make.
 
 Two texts link when the Jaccard similarity of their sets of word shingles
-reaches a threshold. Signatures find every linked pair without comparing all:
+reaches a threshold. Signatures find the linked pairs without comparing all:
 
 * Sets are put in bands of size such that linked sets lie in one band or in
   neighbours. In a band, linked sets differ in at most k shingles.
-* The domain of shingles is cut into k // 2 + 1 parts, so that linked sets
-  differ in at most one shingle within some part. Each part is cut in three;
-  two of the three then agree. Each choice of two gives one signature: the
-  hash of the set's shingles there. Linked sets share at least one signature.
-
-Sets that share a signature are compared exactly, in rounds. In a round each
-set is compared with one leader of its signature, and only while the two lie
-in different groups. Once a round finds few links, what is left is compared
-in blocks, and only the links leave them. So a large group of copies costs
-about one comparison per member, and no link between different groups is lost.
+* The domain of shingles is cut at random into k // 2 + 1 parts, so that linked
+  sets differ in two shingles a part on average, and in at most one within some
+  part. Each part is cut in three; where at most one shingle differs, two of the
+  three agree. Each choice of two gives one signature: the hash of the set's
+  shingles there.
+* Every set, short or long, is signed in the same number of parts: a short one
+  under several ways of cutting, a long one in some of its parts. Signatures of
+  very few shingles, which unrelated texts share, are left out. Linked sets
+  share a signature in any one part with a chance of a half or more, so all of
+  them fail for fewer than one in a thousand million of the least similar links.
+
+Sets that share a signature are compared in two steps. Sketches, a bit or two
+for each shingle, show how much two sets differ at least, which rules out nearly
+all pairs that don't link. Only what passes is compared exactly.
+
+Comparisons go in rounds. In a round each set is compared with one leader, the
+closest of its signatures' leaders in another group. Once a round finds few
+links, all that still share a signature across groups are compared. So a large
+group of copies costs about one comparison per member, and no link between
+different groups is lost.
 """
 
 from __future__ import annotations
@@ -25,17 +35,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recspark.llm.arrow_text import WHITE_SPACE, mix, shingle_hashes, slices, word_hashes, word_spans
 
 #: Rounds go on while they find a link for this many sets, or more often.
 SETS_PER_LINK = 10
-#: Sets are compared in blocks of about so many shingles.
-BLOCK_SHINGLES = 1_000_000
-#: Parts of the domain in which a set's shingles are counted, to rule out most pairs without their sets.
-COUNTED_PARTS = 64
+#: Parts of the domain in which each set is signed, and shingles that a signature has at least.
+SIGNED_PARTS, LEAST_SIGNED = 32, 3
+#: Sets that share a signature are compared in blocks of about so many.
+BLOCK_SETS = 1_000
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -70,26 +80,36 @@ def size_bands(largest: int, similarity: Fraction) -> np.ndarray:
 def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Every signature of every row's set, and its row."""
     ends = size_bands(int(sizes.max(initial=1)), similarity)
-    own_band = np.searchsorted(ends, sizes)
+    differ = np.array([int(2 * int(end) * (1 - similarity) / (1 + similarity)) for end in ends])
     found, rows = [], []
-    spread, thirds = mix(hashes + np.uint64(1)), mix(hashes + np.uint64(2)) % np.uint64(3)
     for step in (0, 1):
-        band = own_band + step
-        differ = np.array([int(2 * int(e) * (1 - similarity) / (1 + similarity)) for e in ends])[band]
-        parts = np.where(sizes > 0, differ // 2 + 1, 0)
-        first = np.cumsum(parts) - parts
-        part = first[owner] + (spread % parts[owner].astype(np.uint64)).astype(np.int64)
-        sums = np.zeros((int(parts.sum()), 3), np.uint64)
-        np.add.at(sums.reshape(-1), part * 3 + thirds.astype(np.int64), spread)
-        row = np.repeat(np.arange(len(sizes)), parts)
-        place = mix((np.arange(len(row)) - first[row]).astype(np.uint64) + (band[row].astype(np.uint64) << np.uint64(32)))
-        total = sums.sum(axis=1, dtype=np.uint64)
-        exact = differ[row] == 0  # such sets link only when equal: one signature, of the whole set
-        found.append(mix(total[exact] + place[exact]))
-        rows.append(row[exact])
+        band = np.searchsorted(ends, sizes) + step
+        # Sets that link only when equal have no signatures: equal sets are one already.
+        parts = np.where((sizes > 0) & (differ[band] > 0), differ[band] // 2 + 1, SIGNED_PARTS)
+        parts_of, cells = parts[owner], len(sizes) * SIGNED_PARTS * 3
+        sums, counts = np.zeros(cells, np.uint64), np.zeros(cells, np.int64)
+        left = differ[band][owner] > 0
+        for cut in range(SIGNED_PARTS):
+            left = left & (cut * parts_of < SIGNED_PARTS)
+            if not left.any():
+                break
+            spread = mix(hashes[left] + np.uint64(2 * cut + 1))
+            part = cut * parts_of[left] + ((spread >> np.uint64(2)) % parts_of[left].astype(np.uint64)).astype(np.int64)
+            inside = part < SIGNED_PARTS
+            spread, part = spread[inside], part[inside]
+            third = (mix(spread) % np.uint64(3)).astype(np.int64)
+            cell = (owner[left][inside] * SIGNED_PARTS + part) * 3 + third
+            np.add.at(sums, cell, spread)
+            counts += np.bincount(cell, minlength=cells)
+        sums, counts = sums.reshape(-1, 3), counts.reshape(-1, 3)
+        place = np.arange(len(sums)) % SIGNED_PARTS
+        row = np.arange(len(sums)) // SIGNED_PARTS
+        place = mix(place.astype(np.uint64) + (band[row].astype(np.uint64) << np.uint64(32)))
         for left_out in range(3):
-            found.append(mix(total[~exact] - sums[~exact, left_out] + place[~exact] * np.uint64(2 * left_out + 3)))
-            rows.append(row[~exact])
+            enough = counts.sum(axis=1) - counts[:, left_out] >= LEAST_SIGNED
+            total = sums[enough].sum(axis=1, dtype=np.uint64) - sums[enough, left_out]
+            found.append(mix(total + place[enough] * np.uint64(2 * left_out + 3)))
+            rows.append(row[enough])
     return np.concatenate(found), np.concatenate(rows)
 
 
@@ -97,22 +117,38 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, similarity: Fraction) -
     for _, *text in slices(batches, "text"):
         hashes, owner, sizes, keys = _sets(text, width)
         _, first = np.unique(keys, return_index=True)  # equal sets have equal signatures
-        once = np.zeros(len(keys), bool)
-        once[first] = sizes[first] > 0
+        once = np.isin(np.arange(len(keys)), first)
         chosen = once[owner]
         found, rows = signatures(hashes[chosen], owner[chosen], np.where(once, sizes, 0), similarity)
         yield pa.record_batch([_signed(found), _signed(keys[rows])], ["signature", "set_key"])
 
 
-def _list_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def sketches(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches of all rows' sets, end to end in 64-bit words, and the words of each.
+
+    A shingle flips one bit. Two sets differ in at least as many shingles as
+    their sketches do in bits. A sketch has two to four bits a shingle, 128 at least.
+    """
+    words = np.left_shift(2, np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64))
+    first = np.cumsum(words) - words
+    bit = (first[owner] * 64 + (mix(hashes) % (words[owner] * 64).astype(np.uint64)).astype(np.int64))
+    odd = np.bincount(bit, minlength=int(words.sum()) * 64) % 2 == 1
+    return np.packbits(odd, bitorder="little").view(np.int64), words
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for _, *text in slices(batches, "text"):
         hashes, owner, sizes, keys = _sets(text, width)
+        bits, words = sketches(hashes, owner, sizes)
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(words)]).astype(np.int32)), pa.array(bits))
+        yield pa.record_batch([_signed(keys), pa.array(sizes.astype(np.int64)), lists], ["set_key", "n", "bits"])
+
+
+def _list_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for _, *text in slices(batches, "text"):
+        hashes, _, sizes, keys = _sets(text, width)
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        part = owner * COUNTED_PARTS + (hashes % np.uint64(COUNTED_PARTS)).astype(np.int64)
-        counts = np.minimum(np.bincount(part, minlength=len(keys) * COUNTED_PARTS), 32_767).astype(np.int16)
-        places = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * COUNTED_PARTS)
-        lists = [pa.ListArray.from_arrays(pa.array(offsets), _signed(hashes)), pa.ListArray.from_arrays(places, pa.array(counts))]
-        yield pa.record_batch([_signed(keys), *lists], ["set_key", "shingles", "counts"])
+        yield pa.record_batch([_signed(keys), pa.ListArray.from_arrays(pa.array(offsets), _signed(hashes))], ["set_key", "shingles"])
 
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -147,74 +183,75 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(links, nodes.node == links.a, "left").select("node", F.coalesce("b", "node").alias("label"))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
+def _bits_apart(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ; the longer is folded if it has twice the length."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    half = lambda x: (F.size(x) / 2).cast("int")
+    fold = lambda x: F.zip_with(F.slice(x, 1, half(x)), F.slice(x, half(x) + 1, half(x)), xor)
+    a, b = F.when(F.size(a) > F.size(b), fold(a)).otherwise(a), F.when(F.size(b) > F.size(a), fold(b)).otherwise(b)
+    return F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda total, word: total + F.bit_count(word))
 
-    Two sets differ at least by as much as their counts in each part of the
-    domain do. That rules out most pairs before their sets are brought together.
-    """
-    sizes = sets.select("set_key", F.size("shingles").alias("n"), "counts")
+
+def _closest_leaders(placed: DataFrame, sketched: DataFrame, similarity: Fraction, turn: int) -> DataFrame:
+    """Pairs (a, b): each set with the closest leader of its signatures, if they may link."""
+    leader = F.min_by(F.struct("set_key", "label"), F.xxhash64("set_key", F.lit(turn))).alias("leader")
+    leaders = placed.groupBy("signature").agg(leader).select("signature", "leader.*").toDF("signature", "b", "b_label")
+    pairs = placed.join(leaders, "signature").where("label != b_label").select(F.col("set_key").alias("a"), "b").distinct()
     for k in "ab":
-        pairs = pairs.join(sizes.toDF(k, f"{k}_n", f"{k}_counts"), k)
-    apart = F.aggregate(F.zip_with("a_counts", "b_counts", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda sum_, x: sum_ + x)
+        pairs = pairs.join(sketched.toDF(k, f"{k}_n", f"{k}_bits"), k)
+    pairs = pairs.where(F.least("a_n", "b_n") * similarity.denominator >= F.greatest("a_n", "b_n") * similarity.numerator)
+    pairs = pairs.withColumn("apart", _bits_apart(F.col("a_bits"), F.col("b_bits")))
     most = (F.col("a_n") + F.col("b_n")) * (similarity.denominator - similarity.numerator)
-    pairs = pairs.where(apart * (similarity.denominator + similarity.numerator) <= most).select("a", "b").checkpoint()
-    left, right = (sets.select(F.col("set_key").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - both
-    return pairs.join(left, "a").join(right, "b").where(both * similarity.denominator >= union * similarity.numerator).select("a", "b")
+    pairs = pairs.where(F.col("apart") * (similarity.denominator + similarity.numerator) <= most)
+    return pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
 
 
-def _link_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    """Links between the sets of two blocks, left and right: for each set on the left, one into each other group."""
+def _near_in_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets, one of each block, that lie in different groups and whose sketches allow a link."""
+    less, more = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
     for batch in batches:
+        a_keys, b_keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for row in range(len(batch)):
-            keys, labels, sizes, shingles = [], [], [], []
-            for side in ("left", "right"):
-                sets = batch.column(side)[row].values
-                lists = sets.field("shingles")
-                keys.append(np.asarray(sets.field("set_key")))
-                labels.append(np.asarray(sets.field("label")))
-                sizes.append(np.diff(np.asarray(lists.offsets)).astype(np.int64))
-                shingles.append(np.asarray(lists.flatten()))
-            owner = np.repeat(np.arange(len(keys[1])), sizes[1])
-            order = np.argsort(shingles[1], kind="stable")
-            found, owner = shingles[1][order], owner[order]
-            low, high = np.searchsorted(found, shingles[0], "left"), np.searchsorted(found, shingles[0], "right")
-            ends = np.cumsum(sizes[0])
-            a_keys, b_keys = [], []
-            for k, (start, end) in enumerate(zip((ends - sizes[0]).tolist(), ends.tolist())):
-                first, n = low[start:end], high[start:end] - low[start:end]
-                places = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                both = np.bincount(owner[places], minlength=len(keys[1]))
-                near = both * similarity.denominator >= (sizes[0][k] + sizes[1] - both) * similarity.numerator
-                near = np.flatnonzero(near & (labels[1] != labels[0][k]))
-                near = near[np.unique(labels[1][near], return_index=True)[1]]
-                a_keys.append(np.full(len(near), keys[0][k]))
-                b_keys.append(keys[1][near])
-            yield pa.record_batch([pa.array(np.concatenate(a_keys)), pa.array(np.concatenate(b_keys))], ["a", "b"])
-
-
-def _compare_all(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links that join all groups which any link joins, among sets that signatures connect, directly or not.
-
-    A group with many sets has blocks of its own, which aren't compared with each other.
+            sets = batch.column("sets")[row].values
+            key, label, n, block = (np.asarray(sets.field(name)) for name in ("set_key", "label", "n", "block"))
+            lists = sets.field("bits")
+            lengths, words = np.diff(np.asarray(lists.offsets)), np.asarray(lists.flatten())
+            bits = np.zeros((len(key), lengths.min()), np.int64)
+            for length in np.unique(lengths):
+                own = words[np.repeat(lengths == length, lengths)].reshape(-1, length // bits.shape[1], bits.shape[1])
+                bits[lengths == length] = np.bitwise_xor.reduce(own, axis=1)
+            low, high = batch.column("low")[row].as_py(), batch.column("high")[row].as_py()
+            right = np.flatnonzero(block == high)
+            for k in np.flatnonzero(block == low).tolist():
+                other = right[(label[right] != label[k]) & ((right > k) | (low != high))]
+                apart = np.bitwise_count(bits[other] ^ bits[k]).sum(axis=1, dtype=np.int64)
+                sizes = n[other] + n[k]
+                other = other[(apart * more <= sizes * less) & (np.abs(n[other] - n[k]) * more <= sizes * less)]
+                a_keys.append(np.full(len(other), key[k]))
+                b_keys.append(key[other])
+        yield pa.record_batch([pa.array(np.concatenate(a_keys)), pa.array(np.concatenate(b_keys))], ["a", "b"])
+
+
+def _all_near(placed: DataFrame, sketched: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pairs (a, b) of sets that share a signature, lie in different groups and may link.
+
+    The sets of a signature are cut into blocks; each two blocks, and each with itself, are compared in one place.
     """
-    least = placed.groupBy("signature").agg(F.min("set_key").alias("b"))
-    own = placed.select("set_key", "label").distinct()
-    connected = label_components(own.select(F.col("set_key").alias("node")), placed.join(least, "signature").select(F.col("set_key").alias("a"), "b"))
-    held = connected.select(F.col("node").alias("set_key"), F.col("label").alias("cluster")).join(own, "set_key").join(sets, "set_key").checkpoint()
-    size = F.sum(F.size("shingles"))
-    large = held.groupBy("cluster", "label").agg(size.alias("size")).withColumn("only", F.when(F.col("size") >= BLOCK_SHINGLES, F.col("label")))
-    blocks = large.groupBy("cluster", "only").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    cut = held.join(large.select("cluster", "label", "only"), ["cluster", "label"]).alias("h").join(
-        blocks.alias("b"), (F.col("h.cluster") == F.col("b.cluster")) & F.col("h.only").eqNullSafe(F.col("b.only"))
-    ).select("h.*", F.struct(F.coalesce("h.only", F.lit(0)).alias("only"), F.pmod(F.xxhash64("set_key"), "blocks").alias("number")).alias("block"))
-    cut = cut.groupBy("cluster", "only", "block").agg(F.collect_list(F.struct("set_key", "label", "shingles")).alias("left")).checkpoint()
-    other = cut.select("cluster", F.col("only").alias("other_only"), F.col("block").alias("other"), F.col("left").alias("right"))
-    both = cut.join(other, "cluster").where("block <= other and (only is null or other_only is null or only != other_only)")
-    tasks = int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return both.select("left", "right").repartition(tasks).mapInArrow(partial(_link_blocks, similarity=similarity), "a long, b long")
+    sizes = placed.groupBy("signature").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
+    cut = placed.join(sizes, "signature").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks")).join(sketched, "set_key")
+    sent = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    sent = sent.groupBy("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    sent = sent.agg(F.collect_list(F.struct("set_key", "label", "n", "block", "bits")).alias("sets"))
+    near = sent.select("low", "high", "sets").mapInArrow(partial(_near_in_blocks, similarity=similarity), "a long, b long")
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
+    left, right = (sets.select(F.col("set_key").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    union = F.size("a_set") + F.size("b_set") - both
+    return pairs.join(left, "a").join(right, "b").where(both * similarity.denominator >= union * similarity.numerator).select("a", "b")
 
 
 def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5), most_broadcast: int = 1_000_000) -> DataFrame:
@@ -244,10 +281,13 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
     repeated = signed.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.xxhash64(*extremes).alias("bucket"))
     members = signed.join(repeated.where("low < high"), "signature").select(F.col("bucket").alias("signature"), "set_key").distinct().checkpoint()
     nodes = members.select(F.col("set_key").alias("node")).distinct().checkpoint()
-    wanted = firsts.join(nodes, firsts.set_key == nodes.node, "left_semi").select("doc_id").checkpoint()
-    if wanted.count() <= most_broadcast:
-        wanted = F.broadcast(wanted)
-    sets = texts.join(wanted, "doc_id").select("text").mapInArrow(partial(_list_sets, width=width), "set_key long, shingles array<long>, counts array<short>").checkpoint()
+
+    def texts_of(keys: DataFrame) -> DataFrame:
+        """One text for each set."""
+        wanted = firsts.join(keys, "set_key", "left_semi").select("doc_id").checkpoint()
+        return texts.join(F.broadcast(wanted) if wanted.count() <= most_broadcast else wanted, "doc_id").select("text")
+
+    sketched = texts_of(nodes.toDF("set_key")).mapInArrow(partial(_sketch, width=width), "set_key long, n long, bits array<long>").checkpoint()
 
     links, labels, turn, last = None, nodes.select("node", F.col("node").alias("label")), 0, False
     while not last:
@@ -259,15 +299,11 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
             break
         members = placed.select("signature", "set_key")  # what is settled stays so
         last = turn > 0 and found.count() * SETS_PER_LINK < n_sets
-        if last:
-            found = _compare_all(placed, sets, similarity).checkpoint()
-        else:
-            leader = F.min_by(F.struct("set_key", "label"), F.xxhash64("set_key", F.lit(turn))).alias("leader")
-            leaders = placed.groupBy("signature").agg(leader)
-            leaders = leaders.select("signature", F.col("leader.set_key").alias("b"), F.col("leader.label").alias("b_label"))
-            pairs = placed.join(leaders, "signature").where("label != b_label")
-            pairs = pairs.select(F.least("set_key", "b").alias("a"), F.greatest("set_key", "b").alias("b")).distinct()
-            found = _compare(pairs, sets, similarity).checkpoint()
+        near = _all_near(placed, sketched, similarity) if last else _closest_leaders(placed, sketched, similarity, turn)
+        near = near.checkpoint()
+        keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        sets = texts_of(keys).mapInArrow(partial(_list_sets, width=width), "set_key long, shingles array<long>")
+        found = _linked(near, sets, similarity).checkpoint()
         links = found if links is None else links.unionByName(found)
         labels = label_components(nodes, links).checkpoint()
         turn += 1
