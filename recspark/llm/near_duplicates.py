@@ -46,6 +46,8 @@ SETS_PER_LINK = 10
 SIGNED_PARTS, LEAST_SIGNED = 32, 3
 #: Sets that share a signature are compared in blocks of about so many.
 BLOCK_SETS = 1_000
+#: Rows of ids that a task takes, so that a few links don't spread over as many tasks and files as all texts do.
+ROWS_PER_TASK = 100_000
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -151,6 +153,12 @@ def _list_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
         yield pa.record_batch([_signed(keys), pa.ListArray.from_arrays(pa.array(offsets), _signed(hashes))], ["set_key", "shingles"])
 
 
+def _settle(frame: DataFrame) -> DataFrame:
+    """The frame checkpointed, to be read by as many tasks as its rows need."""
+    frame = frame.checkpoint()
+    return frame.coalesce(1 + frame.count() // ROWS_PER_TASK)
+
+
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, label): the smallest node that each node reaches by links.
 
@@ -158,24 +166,20 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     shorten by half or better; passes go on until nothing changes. ``links``
     has columns a and b. Passes are checkpointed.
     """
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = _settle(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        tasks = links.rdd.getNumPartitions()
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         # Larger neighbours of each node hang on its smallest neighbour, or on itself if it is smaller.
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")).coalesce(tasks)
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).coalesce(tasks)
         # Then smaller neighbours, and the node itself, hang on the smallest of them.
-        down = large.where("a != b").distinct()
-        floor = down.groupBy("a").agg(F.min("b").alias("least"))
-        joined = down.join(floor, "a")
-        links = (
-            joined.select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .unionByName(floor.select("a", F.col("least").alias("b")))
-            .where("a != b")
-            .distinct()
-            .checkpoint()
-        )
+        down = large.where("a != b").distinct().coalesce(tasks)
+        floor = down.groupBy("a").agg(F.min("b").alias("least")).coalesce(tasks)
+        joined = down.join(floor, "a").coalesce(tasks)
+        hung = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(floor.select("a", F.col("least").alias("b")))
+        links = _settle(hung.where("a != b").distinct())
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
@@ -279,12 +283,12 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
     # same members, or nearly; they are taken as one. Joining two that differ only adds comparisons.
     extremes = [f(column) for column in ("set_key", F.xxhash64("set_key")) for f in (F.min, F.max)]
     repeated = signed.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.xxhash64(*extremes).alias("bucket"))
-    members = signed.join(repeated.where("low < high"), "signature").select(F.col("bucket").alias("signature"), "set_key").distinct().checkpoint()
-    nodes = members.select(F.col("set_key").alias("node")).distinct().checkpoint()
+    members = _settle(signed.join(repeated.where("low < high"), "signature").select(F.col("bucket").alias("signature"), "set_key").distinct())
+    nodes = _settle(members.select(F.col("set_key").alias("node")).distinct())
 
     def texts_of(keys: DataFrame) -> DataFrame:
         """One text for each set."""
-        wanted = firsts.join(keys, "set_key", "left_semi").select("doc_id").checkpoint()
+        wanted = _settle(firsts.join(keys, "set_key", "left_semi").select("doc_id"))
         return texts.join(F.broadcast(wanted) if wanted.count() <= most_broadcast else wanted, "doc_id").select("text")
 
     sketched = texts_of(nodes.toDF("set_key")).mapInArrow(partial(_sketch, width=width), "set_key long, n long, bits array<long>").checkpoint()
@@ -293,19 +297,19 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
     while not last:
         placed = members.join(labels, members.set_key == labels.node).select("signature", "set_key", "label")
         mixed = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        placed = placed.join(mixed.select("signature"), "signature").checkpoint()
+        placed = _settle(placed.join(mixed.select("signature"), "signature"))
         n_sets = placed.select("set_key").distinct().count()
         if not n_sets:
             break
         members = placed.select("signature", "set_key")  # what is settled stays so
         last = turn > 0 and found.count() * SETS_PER_LINK < n_sets
         near = _all_near(placed, sketched, similarity) if last else _closest_leaders(placed, sketched, similarity, turn)
-        near = near.checkpoint()
+        near = _settle(near)
         keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         sets = texts_of(keys).mapInArrow(partial(_list_sets, width=width), "set_key long, shingles array<long>")
-        found = _linked(near, sets, similarity).checkpoint()
+        found = _settle(_linked(near, sets, similarity))
         links = found if links is None else links.unionByName(found)
-        labels = label_components(nodes, links).checkpoint()
+        labels = _settle(label_components(nodes, links))
         turn += 1
 
     grouped = firsts.join(labels, firsts.set_key == labels.node).select("set_key", "label", "doc_id")
