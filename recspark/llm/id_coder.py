@@ -26,7 +26,7 @@ import numpy as np
 
 BLOCK_IDS = 1024
 #: Entries each order has for its guesses in a block, a power of two; rarer contexts share.
-GUESSES = 1024
+GUESSES = 256
 _WORD = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
 _CHANCE_BITS = np.uint64(16)
