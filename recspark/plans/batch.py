@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.functions import folder_day, serving_day
-from recspark.functions.dates import serving_day_from_path
-from recspark.operators import events, models, quality, serving
+from recspark.functions.dates import serving_day_from_path, to_date_value
+from recspark.operators import events, models, quality, serving, traffic
 from recspark.operators.active import active_advertisers as distinct_active
 from recspark.operators.active import keep_active
 from recspark.operators.audit import audit_counts
@@ -26,6 +26,7 @@ from recspark.operators.ranking import global_position
 from recspark.schemas import ADS_VIEWS, LOG_COLUMNS, PRODUCT_VIEWS, TOP_N
 from recspark.session import new_work_dir
 from recspark.sources.landed import land_logs, read_log_folders
+from recspark.sources.stage import read_stage, write_stage
 from recspark.sources.store import RecommendationStore
 from recspark.sources import synthetic
 from recspark.sources.tables import Tables
@@ -327,6 +328,38 @@ def history_all_advertisers(
     )
 
 
+# Traffic ------------------------------------------------------------------------
+
+
+def advertiser_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and weekly traffic of every active advertiser, over all days that files landed for."""
+    t = Tables(spark, tables_dir)
+    covered = t.landed_files.agg(F.min("folder_date").alias("first"), F.max("folder_date").alias("last")).first()
+    report = traffic.advertiser_report(t.ads_views, t.product_views, t.advertisers, covered["first"] or dt.date.min, covered["last"] or dt.date.min)
+    return report if covered["first"] else report.limit(0)
+
+
+def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product that the logs and the store know, with its traffic."""
+    t = Tables(spark, tables_dir)
+    return traffic.product_catalog(t.ads_views, t.product_views, t.recommendations)
+
+
+def backtest_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both models scored on past days, with one and with seven days of logs behind the lists."""
+    t = Tables(spark, tables_dir)
+    return traffic.backtest(t.ads_views, t.product_views, t.advertisers, t.landed_files)
+
+
+def serving_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.date | str, work_dir: str | None = None) -> DataFrame:
+    """Write the lists to serve on one day under ``work_dir``, in place of an earlier snapshot of that day."""
+    t, day = Tables(spark, tables_dir), to_date_value(as_of)
+    work_dir = work_dir or new_work_dir(spark, "serving-snapshot")
+    lists = traffic.latest_lists(t.recommendations, t.advertisers, day).withColumn("date", F.lit(day))
+    write_stage(lists, work_dir, "serving_snapshot", [day])
+    return read_stage(spark, work_dir, "serving_snapshot", lists.schema).where(F.col("date") == F.lit(day)).drop("date")
+
+
 # Landing ------------------------------------------------------------------------
 
 

@@ -276,3 +276,85 @@ WHERE EXISTS (SELECT 1 FROM l b WHERE b.advertiser_id = t.advertiser_id AND b.mo
 LISTS_PER_DAY_SQL = """
 SELECT date, model, count(*) AS rows, count(DISTINCT advertiser_id) AS advertisers
 FROM recommendations GROUP BY date, model"""
+
+# Both logs in one shape, with the log day from each row's folder.
+_TRAFFIC = r"""
+WITH traffic AS (
+  SELECT TRY_CAST(regexp_extract(file_path, 'date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1) AS DATE) AS log_date,
+         advertiser_id, product_id, coalesce((type = 'impression')::INT, 0) AS impression, coalesce((type = 'click')::INT, 0) AS click, 0 AS viewed
+  FROM ads_views
+  UNION ALL
+  SELECT TRY_CAST(regexp_extract(file_path, 'date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1) AS DATE),
+         advertiser_id, product_id, 0, 0, 1
+  FROM product_views
+),
+active AS (SELECT DISTINCT advertiser_id FROM advertisers WHERE advertiser_id IS NOT NULL)
+"""
+
+ADVERTISER_REPORT_SQL = _TRAFFIC + """,
+days AS (SELECT unnest(generate_series(min(folder_date), max(folder_date), INTERVAL 1 DAY))::DATE AS log_date FROM landed_files),
+daily AS (
+  SELECT d.log_date, a.advertiser_id, coalesce(sum(impression), 0)::BIGINT AS impressions,
+         coalesce(sum(click), 0)::BIGINT AS clicks, coalesce(sum(viewed), 0)::BIGINT AS views
+  FROM days d CROSS JOIN active a LEFT JOIN traffic t ON t.log_date = d.log_date AND t.advertiser_id = a.advertiser_id
+  GROUP BY ALL
+)
+SELECT x.log_date, x.advertiser_id, any_value(x.impressions), any_value(x.clicks), any_value(x.clicks / nullif(x.impressions, 0)), any_value(x.views),
+       sum(w.impressions)::BIGINT, sum(w.clicks)::BIGINT, sum(w.clicks) / nullif(sum(w.impressions), 0), sum(w.views)::BIGINT
+FROM daily x JOIN daily w ON w.advertiser_id = x.advertiser_id AND w.log_date BETWEEN x.log_date - 6 AND x.log_date
+GROUP BY x.log_date, x.advertiser_id"""
+
+PRODUCT_CATALOG_SQL = _TRAFFIC + """,
+ids AS (SELECT advertiser_id, product_id FROM traffic UNION SELECT advertiser_id, product_id FROM recommendations),
+seen AS (
+  SELECT advertiser_id, product_id, min(log_date) AS first_seen, max(log_date) AS last_seen,
+         sum(impression)::BIGINT AS impressions, sum(click)::BIGINT AS clicks, sum(viewed)::BIGINT AS views
+  FROM traffic GROUP BY ALL
+),
+listed AS (
+  SELECT advertiser_id, product_id, count(DISTINCT date) FILTER (WHERE model = 'TopCTR') AS ctr_days,
+         count(DISTINCT date) FILTER (WHERE model = 'TopProduct') AS product_days
+  FROM recommendations GROUP BY ALL
+)
+SELECT advertiser_id, product_id, first_seen, last_seen, coalesce(impressions, 0), coalesce(clicks, 0), clicks / nullif(impressions, 0),
+       coalesce(views, 0), coalesce(ctr_days, 0), coalesce(product_days, 0)
+FROM ids LEFT JOIN seen USING (advertiser_id, product_id) LEFT JOIN listed USING (advertiser_id, product_id)
+WHERE advertiser_id IS NOT NULL AND product_id IS NOT NULL"""
+
+SERVING_SNAPSHOT_SQL = """
+WITH past AS (
+  SELECT *, max(date) OVER (PARTITION BY advertiser_id, model) AS latest FROM recommendations
+  WHERE date <= DATE '2025-11-10' AND advertiser_id IN (SELECT advertiser_id FROM advertisers)
+),
+once AS (SELECT advertiser_id, model, product_id, date, min(rank) AS place FROM past WHERE date = latest GROUP BY ALL)
+SELECT advertiser_id, model, row_number() OVER (PARTITION BY advertiser_id, model ORDER BY place, product_id)::INT, product_id, date FROM once"""
+
+BACKTEST_MODELS_SQL = _TRAFFIC + """,
+used AS (SELECT * FROM traffic WHERE product_id IS NOT NULL AND advertiser_id IN (SELECT advertiser_id FROM active)),
+both_logs AS (SELECT folder_date AS day FROM landed_files GROUP BY 1 HAVING count(DISTINCT log) = 2),
+runs AS (
+  SELECT a.day AS date, w AS lookback_days FROM both_logs a JOIN both_logs b ON b.day = a.day - 1 CROSS JOIN (VALUES (1), (7)) AS v(w)
+),
+pooled AS (
+  SELECT date, lookback_days, advertiser_id, product_id, sum(impression) AS i, sum(click) AS c, sum(viewed) AS v
+  FROM runs JOIN used ON log_date BETWEEN date - lookback_days AND date - 1 GROUP BY ALL
+),
+scores AS (
+  SELECT date, lookback_days, advertiser_id, product_id, 'TopCTR' AS model, c / i AS score FROM pooled WHERE i > 0
+  UNION ALL
+  SELECT date, lookback_days, advertiser_id, product_id, 'TopProduct', v FROM pooled WHERE v > 0
+),
+lists AS (
+  SELECT * FROM scores
+  QUALIFY row_number() OVER (PARTITION BY date, lookback_days, model, advertiser_id ORDER BY score DESC, product_id) <= 20
+),
+served AS (SELECT log_date AS date, advertiser_id, product_id, sum(click) AS clicks, sum(viewed) AS views FROM used GROUP BY ALL),
+hits AS (
+  SELECT date, model, lookback_days, count(*) AS list_rows, coalesce(sum(clicks), 0)::BIGINT AS clicks, coalesce(sum(views), 0)::BIGINT AS views
+  FROM lists LEFT JOIN served USING (date, advertiser_id, product_id) GROUP BY ALL
+),
+totals AS (SELECT date, sum(clicks)::BIGINT AS all_clicks, sum(views)::BIGINT AS all_views FROM served GROUP BY date)
+SELECT date, model, lookback_days, coalesce(list_rows, 0), coalesce(all_clicks, 0), coalesce(clicks, 0), coalesce(clicks, 0) / nullif(all_clicks, 0),
+       coalesce(all_views, 0), coalesce(views, 0), coalesce(views, 0) / nullif(all_views, 0)
+FROM runs CROSS JOIN (VALUES ('TopCTR'), ('TopProduct')) AS m(model)
+LEFT JOIN hits USING (date, model, lookback_days) LEFT JOIN totals USING (date)"""

@@ -43,6 +43,10 @@ JOBS = {
     "model_overlap": (batch.model_overlap, {}, sql.MODEL_OVERLAP_SQL),
     "list_changes_between_days": (batch.list_changes_between_days, {}, sql.LIST_CHANGES_BETWEEN_DAYS_SQL),
     "lists_per_day": (batch.lists_per_day, {}, sql.LISTS_PER_DAY_SQL),
+    "advertiser_report": (batch.advertiser_report, {}, sql.ADVERTISER_REPORT_SQL),
+    "product_catalog": (batch.product_catalog, {}, sql.PRODUCT_CATALOG_SQL),
+    "serving_snapshot": (batch.serving_snapshot, {"as_of": "2025-11-10"}, sql.SERVING_SNAPSHOT_SQL),
+    "backtest_models": (batch.backtest_models, {}, sql.BACKTEST_MODELS_SQL),
 }
 
 ORDERED = {"stats_by_model", "lookup_recommendations", "recommendation_history"}
