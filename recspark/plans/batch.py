@@ -190,8 +190,9 @@ def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_landed_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Landed files whose header differs from the declared columns.
 
-    The list is also written to ``<work_dir>/quarantine`` so operators and
-    later runs can see which files were set aside for review.
+    The list is also written to ``<work_dir>/quarantine``. Give the manifest
+    to :func:`recspark.sources.landed.without_quarantined` with that folder,
+    and the jobs that read it leave those files out.
     """
     work_dir = work_dir or new_work_dir(spark, "validate-landed-files")
     problems = quality.header_problems(Tables(spark, tables_dir).landed_files)

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,6 +36,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
+#: An empty field is null and an empty quoted one is empty text. The reader puts
+#: its null value in place of the former, so that has to be text that no field holds.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x00"}
+#: Files that this library writes may hold line breaks within fields, so they are
+#: read whole; they are kept small enough to be read side by side.
+OWN_OPTIONS = READ_OPTIONS | {"multiLine": "true", "lineSep": "\n"}
+OWN_FILE_ROWS = 500_000
 
 
 class MissingLogFolderError(RuntimeError):
@@ -92,6 +99,10 @@ def _unique_names(names: Sequence[str]) -> list[str]:
     return out
 
 
+def _relative_path(root_uri: str) -> Column:
+    return F.regexp_replace(F.col("_metadata.file_path"), F.lit("^\\Q" + root_uri + "/\\E"), F.lit(""))
+
+
 def _bind_by_name(raw: DataFrame, header: Sequence[str], log: str, root_uri: str) -> DataFrame:
     """Declared columns of ``log`` from a frame read with ``header``'s order."""
     present = set(header)
@@ -101,9 +112,7 @@ def _bind_by_name(raw: DataFrame, header: Sequence[str], log: str, root_uri: str
         if name == "date":
             value = F.try_to_date(value, "yyyy-MM-dd")
         cols.append(value.alias(name))
-    full_path = F.col("_metadata.file_path")
-    relative = F.regexp_replace(full_path, F.lit("^\\Q" + root_uri + "/\\E"), F.lit(""))
-    cols.append(relative.alias("file_path"))
+    cols.append(_relative_path(root_uri).alias("file_path"))
     cols.append(F.col("_metadata.file_modification_time").alias("file_time"))
     return raw.select(*cols)
 
@@ -112,10 +121,24 @@ def _read_group(
     spark: SparkSession, paths: Sequence[str], header: Sequence[str], log: str, root_uri: str
 ) -> DataFrame:
     schema = StructType([StructField(n, StringType()) for n in _unique_names(header)])
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "true")
+    reader = spark.read.schema(schema).options(**READ_OPTIONS).option("enforceSchema", "true")
     return _bind_by_name(reader.csv(list(paths)), header, log, root_uri)
 
 
+def read_headers(spark: SparkSession, root_uri: str, files: Sequence[str]) -> dict[str, str]:
+    """The first line of each of the files (paths relative to the root) that has one."""
+    if not files:
+        return {}
+    lines = spark.read.text([f"{root_uri}/{path}" for path in files]).where(F.col("_metadata.file_block_start") == 0)
+    lines = lines.select("value", _relative_path(root_uri).alias("file_path"), F.monotonically_increasing_id().alias("line"))
+    return {row.file_path: row.header for row in lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header")).collect()}
+
+
+def without_quarantined(manifest: DataFrame, quarantine: str) -> DataFrame:
+    """The manifest without the files that a quarantine list, written as Parquet to the given folder, names."""
+    return manifest.join(manifest.sparkSession.read.parquet(quarantine).select("file_path"), "file_path", "left_anti").select(manifest.columns)
+
+
 def _empty_log(spark: SparkSession, log: str) -> DataFrame:
     return spark.createDataFrame([], LOG_SCHEMAS[log])
 
@@ -152,14 +175,15 @@ def read_files(
     """Rows of the given ``(relative path, header)`` files of one log.
 
     Files are grouped by header and each group is read with a schema in that
-    header's order; a null header means the declared order.
+    header's order. Where the header is null, the file's own first line is taken.
     """
     _check_log(log)
     root_uri = qualified(spark, root)
     declared = ",".join(LOG_COLUMNS[log])
     groups: dict[str, list[str]] = {}
+    unlisted = read_headers(spark, root_uri, [path for path, header in files if not header])
     for path, header in files:
-        groups.setdefault(header or declared, []).append(f"{root_uri}/{path}")
+        groups.setdefault(header or unlisted.get(path) or declared, []).append(f"{root_uri}/{path}")
     parts = [_read_group(spark, paths, header.split(","), log, root_uri) for header, paths in sorted(groups.items())]
     if not parts:
         return _empty_log(spark, log)
@@ -194,7 +218,7 @@ def read_log_folders(
     schema = StructType([StructField(n, StringType()) for n in _unique_names(header)])
     reader = (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**OWN_OPTIONS)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
     )
@@ -207,17 +231,20 @@ def land_logs(rows: DataFrame, root: str, log: str) -> list[str]:
     The log day of a row is the ``date=`` folder of its ``file_path``. Only
     the days present in ``rows`` are replaced; other day folders stay as they
     were. Values are written as text without trimming, so ``'007'``, ``'NA'``,
-    trailing spaces and long ids survive; null is an empty field. Returns the
-    header written.
+    trailing spaces, line breaks and long ids survive; null is an empty field,
+    empty text an empty quoted one. A day's rows are gathered before the write,
+    so that a small day is one file and a large one is split. Returns the header written.
     """
     _check_log(log)
     columns = [c for c in LOG_COLUMNS[log] if c != "date"]
     out = rows.select(*columns, folder_day("file_path").alias("date"))
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", "date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
-        .option("maxRecordsPerFile", 5_000_000)
+        .option("lineSep", "\n")
+        .option("maxRecordsPerFile", OWN_FILE_ROWS)
         .partitionBy("date")
         .csv(log_folder(root, log))
     )

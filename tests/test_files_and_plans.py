@@ -2,16 +2,20 @@
 and the incremental refresh, on small made-up inputs."""
 
 import datetime as dt
+import functools
+import glob
 import os
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recspark.operators.quality import header_problems
 from recspark.plans.daily import LandedLogs, filter_daily, run_backfill, run_daily, run_days
 from recspark.schemas import LANDED_FILES_SCHEMA
 from recspark.sources import synthetic
 from recspark.sources.jdbc import date_range_predicates, merge_statement
-from recspark.sources.landed import MissingLogFolderError, land_logs, read_landed_files, read_log_folders
+from recspark.sources.landed import MissingLogFolderError, land_logs, read_landed_files, read_log_folders, without_quarantined
 from recspark.sources.store import RecommendationStore
 from recspark.streaming.refresh import run_refresh
 from tests import builders as b
@@ -49,6 +53,41 @@ def test_land_and_read_back_keeps_text_exactly(spark, scratch):
     assert days == {"2026-05-02"}
 
 
+def test_line_breaks_and_empty_ids_survive_landing(spark, scratch):
+    # Ids made up for the test.
+    ids = ["", None, "a\nb", "a\r\nb", "\r", 'say "x", y', "\\", '"', "#p", " ", "\\N"]
+    rows = b.views(spark, [("A", product, 1) for product in ids])
+    header = land_logs(rows, scratch, "product_views")
+    back = read_log_folders(spark, scratch, "product_views", header=header)
+    assert sorted(map(repr, (r["product_id"] for r in back.collect()))) == sorted(map(repr, ids))
+
+
+def test_small_days_are_one_file_each(spark, scratch):
+    days = [b.views(spark, [("A", f"p{k}", 3) for k in range(5)], day=f"2026-05-{day:02}") for day in range(1, 13)]
+    rows = functools.reduce(DataFrame.unionByName, days).repartition(8)
+    land_logs(rows, scratch, "product_views")
+    assert len(glob.glob(f"{scratch}/raw/product_views/date=*/*.csv")) == 12
+
+
+def test_a_file_listed_without_header_is_read_by_its_own(spark, scratch):
+    # Made-up landed files: the manifest lacks their headers; one is empty.
+    write_file(scratch, "raw/product_views/date=2026-05-02/a.csv", "product_id,advertiser_id,date\np1,A,2026-05-02\n")
+    write_file(scratch, "raw/product_views/date=2026-05-02/b.csv", "")
+    m = manifest(spark, [(f"raw/product_views/date=2026-05-02/{name}.csv", "product_views", T0, None) for name in "ab"])
+    assert [(r["advertiser_id"], r["product_id"]) for r in read_landed_files(spark, scratch, m, "product_views").collect()] == [("A", "p1")]
+
+
+def test_quarantined_files_are_left_out_when_asked(spark, scratch):
+    # Made-up landed files: the second has a column that the log doesn't declare.
+    headers = {"a": "advertiser_id,product_id,date", "b": "advertiser_id,product_id,extra"}
+    for name, header in headers.items():
+        write_file(scratch, f"raw/product_views/date=2026-05-02/{name}.csv", f"{header}\nA,{name},\n")
+    m = manifest(spark, [(f"raw/product_views/date=2026-05-02/{name}.csv", "product_views", T0, header) for name, header in headers.items()])
+    header_problems(m).write.parquet(f"{scratch}/quarantine")
+    products = lambda listed: sorted(r["product_id"] for r in read_landed_files(spark, scratch, listed, "product_views").collect())
+    assert products(m) == ["a", "b"] and products(without_quarantined(m, f"{scratch}/quarantine")) == ["a"]
+
+
 def test_landing_replaces_only_days_written(spark, scratch):
     land_logs(b.views(spark, [("A", "p1", 2)], day="2026-05-01"), scratch, "product_views")
     land_logs(b.views(spark, [("A", "p2", 1)], day="2026-05-02"), scratch, "product_views")
