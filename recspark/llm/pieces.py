@@ -58,7 +58,7 @@ class PieceEncoder:
     The ids of pieces seen before are kept, up to ``most_kept`` pieces; then the store starts anew.
     """
 
-    def __init__(self, tokenizer_json: str, most_kept: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most_kept: int = 2_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
