@@ -55,7 +55,10 @@ FEATURES = {
     "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.25),
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.25),
 }
-GROUP = ["lang", "source"]
+#: Texts are compared with those of their source in their language (level 0), of their language (1) and with all (2).
+GROUP = ["level", "lang", "source"]
+#: Texts that a group's covariance rests on at least, four for each feature; with fewer, any text is near its group's mean.
+LEAST_FITTED = 4 * len(FEATURES)
 
 
 def _same_group(left: str, right: str):
@@ -63,11 +66,11 @@ def _same_group(left: str, right: str):
 
 
 def _fit(rows: DataFrame) -> DataFrame:
-    """Per group: the mean of each feature, and the Cholesky factor of their covariance."""
+    """Per group: the mean of each feature, the Cholesky factor of their covariance, and n_fitted, the texts they rest on."""
     names = list(FEATURES)
     sums = [F.avg(a).alias(f"mean_{a}") for a in names]
     sums += [F.covar_pop(a, b).alias(f"cov_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]]
-    fit = rows.groupBy(*GROUP).agg(*sums)
+    fit = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_fitted"), *sums)
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
             rest = F.col(f"cov_{a}_{b}") - sum((F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}") for c in names[:j]), F.lit(0.0))
@@ -75,7 +78,7 @@ def _fit(rows: DataFrame) -> DataFrame:
             # Rounding can leave slightly less than nothing of a variance; the least spread stays.
             value = F.sqrt(F.greatest(rest, F.lit(0.0)) + spread) if i == j else rest / F.col(f"l_{b}_{b}")
             fit = fit.withColumn(f"l_{a}_{b}", value)
-    return fit.select(*GROUP, *[f"mean_{a}" for a in names], *[f"l_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]])
+    return fit.select(*GROUP, "n_fitted", *[f"mean_{a}" for a in names], *[f"l_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]])
 
 
 def _distances(rows: DataFrame, fit: DataFrame) -> DataFrame:
@@ -96,6 +99,23 @@ def _nearest(rows: DataFrame, share: float) -> DataFrame:
     return near.select("r.*").drop("distance")
 
 
+def _at_all_levels(rows: DataFrame) -> DataFrame:
+    """Each row three times, once for each level of groups that it belongs to."""
+    levels = rows.withColumn("level", F.explode(F.array(*map(F.lit, range(3)))))
+    return levels.select("level", F.when(F.col("level") < 2, F.col("lang")).alias("lang"), F.when(F.col("level") < 1, F.col("source")).alias("source"), *FEATURES)
+
+
+def _widen(fit: DataFrame) -> DataFrame:
+    """Fits of level 0, with that of the language, or else of all texts, in place of those that rest on too few texts."""
+    values = F.struct(*[name for name in fit.columns if name not in GROUP])
+    enough = F.col("n_fitted") >= LEAST_FITTED
+    own = fit.where("level = 0").select(*GROUP, F.when(enough, values).alias("own"))
+    language = fit.where((F.col("level") == 1) & enough).select(F.col("lang").alias("language"), values.alias("wider"))
+    every = fit.where("level = 2").select(values.alias("widest"))  # one row
+    joined = own.join(F.broadcast(language), F.col("lang").eqNullSafe(F.col("language")), "left").crossJoin(F.broadcast(every))
+    return joined.select(*GROUP, F.coalesce("own", "wider", "widest").alias("fit")).select(*GROUP, "fit.*")
+
+
 def judge_quality(documents: DataFrame, furthest: float = 6.0, share: float = 0.75, steps: int = 3) -> DataFrame:
     """Per document: doc_id, the text statistics, base_failed, distance and kept.
 
@@ -105,24 +125,26 @@ def judge_quality(documents: DataFrame, furthest: float = 6.0, share: float = 0.
     the ``share`` of texts for which the covariance has the least determinant:
     starting from the texts nearest the medians, each step fits them and takes
     the nearest anew, which never widens the determinant. Outliers up to a
-    quarter of a source therefore don't shift what is usual.
+    quarter of a source therefore don't shift what is usual. Where a source has
+    too few texts in a language to tell, its texts are held against all of that
+    language, and where these are too few, against all texts.
 
     Missing languages and sources form groups of their own. Null and wordless
     texts fail. Rows are judged each, repeated or not; an empty table gives an
     empty result. Reads ``doc_id``, ``text``, ``lang`` and ``source``.
     """
     names = list(FEATURES)
-    described = text_statistics(documents.select("doc_id", "text", *GROUP)).drop("text").withColumn(
+    described = text_statistics(documents.select("doc_id", "text", "lang", "source")).drop("text").withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
     values = {name: F.when(~F.col("base_failed"), F.expr(value)) for name, (value, _) in FEATURES.items()}
     described = described.withColumns(values).checkpoint()
-    passed = described.where("not base_failed").select(*GROUP, *names)
+    passed = _at_all_levels(described.where("not base_failed"))
     medians = passed.groupBy(*GROUP).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"mean_{a}") for a in names])
     plain = {f"l_{a}_{b}": F.lit(FEATURES[a][1] if a == b else 0.0) for i, a in enumerate(names) for b in names[: i + 1]}
     fit = medians.withColumns(plain).checkpoint()
     for _ in range(steps):
         fit = _fit(_nearest(_distances(passed, fit), share)).checkpoint()
-    judged = _distances(described, fit)
+    judged = _distances(described.withColumn("level", F.lit(0)), _widen(fit))
     kept = ~F.col("base_failed") & (F.col("distance") <= furthest)
     return judged.withColumn("kept", F.coalesce(kept, F.lit(False))).drop(*GROUP, *names)
