@@ -33,13 +33,15 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", ["unencumbered software", "public domain"]),
 ]
 
+#: The share of a notice's words that a passage has in place at least.
+LEAST_SHARE = 0.6
+
 
 @dataclass
 class NoticeIndex:
-    """Where each word of the notices stands in them, and how rare it is among all texts."""
+    """Where the words that notices are looked up by stand in them: the rarest of each, among all texts."""
 
     words: np.ndarray  # hashes, sorted
-    rarity: np.ndarray
     first: np.ndarray  # of each word's postings, and the end
     notice: np.ndarray
     place: np.ndarray
@@ -62,20 +64,25 @@ def _word_texts(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> It
 
 
 def build_index(documents: DataFrame) -> NoticeIndex:
-    """Index the notices; a word's rarity is its inverse document frequency over all the documents."""
+    """Index each notice's rarest words; a word's rarity is its inverse document frequency over all the documents.
+
+    A passage lacks only so many of a notice's words. Each notice is indexed by
+    two more than that, so two of them stand in place in any such passage.
+    """
     notices = _hash_notices()
     every = np.concatenate([text for _, text, _ in notices])
     notice = np.repeat(np.arange(len(notices)), [len(text) for _, text, _ in notices])
     place = np.concatenate([np.arange(len(text)) for _, text, _ in notices])
     words = np.unique(every)
-    order = np.argsort(every, kind="stable")
     counted = documents.select("text").mapInArrow(partial(_word_texts, vocabulary=words), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = {row.word: row.n for row in counted.collect()}  # one row for each word of the notices
     total = counts.get(-1, 0)
     rarity = np.array([np.log((total + 1) / (counts.get(k, 0) + 1)) for k in range(len(words))])
-    first = np.searchsorted(every[order], np.append(words, np.uint64(0)))
-    first[-1] = len(every)
-    return NoticeIndex(words, rarity, first, notice[order], place[order], notices)
+    rarest = np.lexsort((-rarity[np.searchsorted(words, every)], notice))  # notice by notice
+    looked_up = np.concatenate([rarest[notice[rarest] == k][: len(text) - int(LEAST_SHARE * len(text)) + 2] for k, (_, text, _) in enumerate(notices)])
+    looked_up = looked_up[np.argsort(every[looked_up], kind="stable")]
+    words, first = np.unique(every[looked_up], return_index=True)
+    return NoticeIndex(words, np.append(first, len(looked_up)), notice[looked_up], place[looked_up], notices)
 
 
 def _places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -89,26 +96,22 @@ def _places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return at
 
 
-def match_notices(words: np.ndarray, index: NoticeIndex, rarest: int = 6, least: float = 0.6, slack: int = 4) -> dict[str, float]:
+def match_notices(words: np.ndarray, index: NoticeIndex, slack: int = 4) -> dict[str, float]:
     """Labels of the notices that the text holds, each with the share of the notice's words that stand in place.
 
-    The text's ``rarest`` notice words are looked up. Places where two or more
-    of them stand as far apart as in a notice are compared with it whole.
+    Places where two or more of a notice's rarest words stand as far apart as
+    in the notice are compared with it whole.
     """
     at = np.searchsorted(index.words, words).clip(max=len(index.words) - 1)
     held = np.flatnonzero(index.words[at] == words)
-    known = np.unique(at[held])
-    if len(known) < 2:
+    if len(held) < 2:
         return {}
-    chosen = known[np.argsort(-index.rarity[known], kind="stable")[:rarest]]
-    held = held[np.isin(at[held], chosen)]
     word = at[held]
     size = index.first[word + 1] - index.first[word]
     posting = np.repeat(index.first[word] - (np.cumsum(size) - size), size) + np.arange(size.sum())
     shift = np.repeat(held, size) - index.place[posting]
     reach = len(words) + 1_000  # more than any notice is long
-    votes = np.unique(np.stack([index.notice[posting] * 2 * reach + shift + reach, np.repeat(word, size)]), axis=1)[0]
-    places, counts = np.unique(votes, return_counts=True)
+    places, counts = np.unique(index.notice[posting] * 2 * reach + shift + reach, return_counts=True)
     found: dict[str, float] = {}
     for code in places[counts >= 2].tolist():
         label, notice, keys = index.notices[code // (2 * reach)]
@@ -116,7 +119,7 @@ def match_notices(words: np.ndarray, index: NoticeIndex, rarest: int = 6, least:
         own = np.arange(max(0, -start), min(len(notice), len(words) - start))
         share = float((words[start + own] == notice[own]).sum()) / len(notice)
         around = words[max(0, start - slack) : start + len(notice) + slack]
-        if share >= least and all(len(_places(around, key)) for key in keys):
+        if share >= LEAST_SHARE and all(len(_places(around, key)) for key in keys):
             found[label] = max(found.get(label, 0.0), share)
     return found
 
