@@ -20,13 +20,21 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends an open element of these kinds.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-BESIDE_TAGS = set("nav footer aside form menu dialog button fieldset".split())
+BESIDE_TAGS = set("nav footer aside menu dialog button".split())
+#: These are beside the text too, but may as well hold a whole page.
+WRAPPING_TAGS = set("form fieldset".split())
 MAIN_TAGS = set("article main".split())
 NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-BESIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|sidebar|side|widget|menu|nav\w*|breadcrumbs?"
-    r"|masthead|header|footer|foot|copyright|legal|comments?|respon[ds]\w*|discuss\w*|replies|reply|disqus|share|sharing|social|newsletter|subscribe|signup|login|search|related|recommended|toolbar|pagination|pager|contentinfo|complementary|navigation)(?=$|[\s_-])", re.I,
-)
+#: Whole names, alone or with a word that says which one or of what kind: no-sidebar and entry-header aren't among them.
+_WHOLE = r"(?:^|\s)(?:(?:site|global|main|primary|secondary|top|bottom|mobile|social|cookie)[_-]+)?(?:%s)(?:[_-]+(?:area|list|bar|box|menu|links?|buttons?|items?|widgets?|slot|unit|banner|body|form))*(?=$|\s)"
+BESIDE_NAMES = re.compile(_WHOLE % (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|sidebar|side|widget|menu|nav\w*|breadcrumbs?"
+    r"|masthead|header|footer|foot|copyright|legal|share|sharing|social|newsletter|subscribe|signup|login|search|toolbar|pagination|pager|contentinfo|complementary"
+), re.I)
+#: Parts that often consist of articles of their own.
+OTHER_ARTICLES = re.compile(_WHOLE % r"comments?|respond|responses?|discuss\w*|replies|reply|disqus|related|recommended", re.I)
+#: How sure a part is beside the text: an article inside clears a loose mark.
+LOOSE, FIRM = 1, 2
 #: What speaks for a block being main text, in log odds.
 WEIGHTS = {"start": -0.5, "main": 3.0, "beside": -8.0, "paragraph": 1.5, "heading": 1.0, "words": 1.5, "links": -3.0}
 #: What it costs to part neighbours, and blocks of one parent.
@@ -40,14 +48,15 @@ class Block:
 
     def __init__(self, stack: list[tuple]):
         self.text, self.links = [], 0
-        _, self.main, self.beside, _ = stack[-1]
+        _, self.main, beside, _ = stack[-1]
+        self.beside = beside > 0
         own = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE), 0)
         self.tag, self.parent = stack[own][0], stack[max(own - 1, 0)][3]
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks with text, in order. Missing end tags are made up for as browsers do."""
-    stack = [("", False, False, 0)]  # tag, within main text, within something beside it, number
+    stack = [("", False, 0, 0)]  # tag, within main text, how surely beside it, number
     blocks: list[Block] = []
     current, at, number = None, 0, 0
 
@@ -83,8 +92,14 @@ def blocks_of(page: str) -> list[Block]:
                         break
             names = " ".join(name.strip("\"'") for name in NAME.findall(match[4])) if match[4] else ""
             _, main, beside, _ = stack[-1]
-            own_header = tag == "header" and not main
-            beside = beside or tag in BESIDE_TAGS or own_header or bool(names and tag not in ("html", "body", *MAIN_TAGS) and BESIDE_NAMES.search(names))
+            if tag in ("html", "body", *MAIN_TAGS):
+                # A wrapper's mark says nothing of the main text in it; articles within an article are teasers or comments.
+                if tag == "main" or tag == "article" and beside == LOOSE and all(entry[0] != "article" for entry in stack):
+                    beside = 0
+            elif tag in BESIDE_TAGS or OTHER_ARTICLES.search(names):
+                beside = FIRM
+            elif tag in WRAPPING_TAGS or tag == "header" and not main or BESIDE_NAMES.search(names):
+                beside = max(beside, LOOSE)
             number += 1
             stack.append((tag, main or tag in MAIN_TAGS, beside, number))
     add(page[at:])

@@ -27,6 +27,29 @@ def test_pages_without_marked_article():
     assert main_text(f"<body><div><p>{STORY}</p><p>Short.</p><p>{STORY}</p></div><footer>Us</footer>") == f"{STORY} Short. {STORY}"
 
 
+@pytest.mark.parametrize("wrapper", ['div class="container no-sidebar"', 'div class="has-sidebar"', 'div class="legal"', 'div class="responsive"', 'form id="page"'])
+def test_wrappers_leave_the_article(wrapper):
+    page = f'<body><{wrapper}><nav>Home</nav><article><div class="entry-header"><h1>Title</h1></div><p>{STORY}</p></article></{wrapper.split()[0]}>'
+    assert main_text(page) == f"Title {STORY}"
+
+
+def test_tables_and_layouts_without_article():
+    table = f'<div class="table-responsive"><table><tr><td>{STORY}</table></div>'
+    assert main_text(f"<article><p>{STORY}</p>{table}</article>") == f"{STORY} {STORY}"
+    assert main_text(f'<div class="layout no-sidebar"><p>{STORY}</p></div>') == STORY
+
+
+@pytest.mark.parametrize("part", ['div class="comments"', 'div class="comments-area"', "aside", 'div class="related"'])
+def test_other_articles_stay_out(part):
+    page = f"<main><article><p>{STORY}</p></article></main><{part}><article><p>{STORY} Another.</p></article></{part.split()[0]}>"
+    assert main_text(page) == STORY
+
+
+@pytest.mark.parametrize("name", ["site-footer", "cookie-banner", "main-nav", "ad-slot", "share-buttons", "footer-links"])
+def test_compound_names_beside_the_text(name):
+    assert main_text(f'<div><p>{STORY}</p></div><div class="x {name}"><p>{STORY} Beside.</p></div>') == STORY
+
+
 def test_cut_parts_at_the_cheapest_edges():
     assert minimum_cut([3.0, -1.0, -4.0], [(0, 1, 2.0), (1, 2, 0.5)]) == [True, True, False]
     assert minimum_cut([], []) == []
