@@ -56,13 +56,21 @@ def _letters(string: Column) -> Column:
     return F.transform(F.split(string, ""), lambda char: F.instr(F.lit(LETTERS), char))
 
 
+def sample_documents(documents: DataFrame, most: int) -> DataFrame:
+    """The documents of ``most`` ids, chosen by hash. Only ids are sorted; the texts stay where they are."""
+    texts = documents.where("text is not null")
+    ids = texts.select(F.col("doc_id").alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(most)
+    return texts.join(F.broadcast(ids), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+
+
 def labelled_samples(documents: DataFrame, most: int = 5_000) -> DataFrame:
     """Strings to train on (string, random), from ``most`` documents that hold no known form.
 
     Their words of 6 characters or more are the ordinary strings. The random
     ones are digests made from their ids, in base 64 and in hexadecimal.
     """
-    chosen = documents.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    # Checkpointed, so that known forms are sought in these documents only.
+    chosen = sample_documents(documents.select("doc_id", "text"), most).checkpoint()
     clean = chosen.where(F.size(known_forms(F.col("text"))) == 0)
     ordinary = clean.select(F.explode(words(F.col("text"), WHITE_SPACE)).alias("string")).where(F.length("string") >= 6).distinct()
     digests = F.transform(F.sequence(F.lit(1), F.lit(10)), lambda k: F.sha2(F.concat_ws("-", "doc_id", k), 256))
