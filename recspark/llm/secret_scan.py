@@ -101,10 +101,25 @@ def train_character_models(samples: DataFrame) -> np.ndarray:
     return (chances[1] - chances[0]).reshape(-1)
 
 
-def random_strings(text: Column, ratios: np.ndarray, least: float) -> Column:
-    """Spans of strings that the models take for random by at least ``least``."""
+def _uncovered(span: Column, known: Column) -> Column:
+    """The parts of a span that no known one covers; ``known`` is in order of start."""
+    part = lambda start, end: F.struct(start.alias("start"), span["form"].alias("form"), end.alias("end"), span["kind"].alias("kind"))
+    first = F.struct(span["start"].alias("at"), F.array().cast(SPANS).alias("parts"))
+
+    def cut(done: Column, other: Column) -> Column:
+        before = F.least(other["start"], span["end"])
+        parts = F.when(before > done["at"], F.concat(done["parts"], F.array(part(done["at"], before)))).otherwise(done["parts"])
+        return F.struct(F.greatest(done["at"], other["end"]).alias("at"), parts.alias("parts"))
+
+    rest = lambda done: F.when(done["at"] < span["end"], F.concat(done["parts"], F.array(part(done["at"], span["end"])))).otherwise(done["parts"])
+    return F.aggregate(known, first, cut, rest)
+
+
+def random_strings(text: Column, known: Column, ratios: np.ndarray, least: float) -> Column:
+    """Spans of strings, or what known forms leave of them, that the models take for random by at least ``least``."""
     size = len(LETTERS) + 1
-    spans = _matches(text, CANDIDATE, 0, 20, "random", len(FORMS))
+    strings = _matches(text, CANDIDATE, 0, 20, "random", len(FORMS))
+    spans = F.when(F.size(known) > 0, F.flatten(F.transform(strings, lambda span: _uncovered(span, known)))).otherwise(strings)
 
     def evidence(span: Column) -> Column:
         string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
@@ -120,13 +135,12 @@ def random_strings(text: Column, ratios: np.ndarray, least: float) -> Column:
 def find_secrets(documents: DataFrame, ratios: np.ndarray, least: float = 15.0) -> DataFrame:
     """The given columns with ``known`` and ``secrets``: spans of known forms, and those with random strings added.
 
-    Spans count code points from 0, end exclusive. A random string is added
-    where it overlaps no known form. A null text has none.
+    Spans count code points from 0, end exclusive. Where a known form covers
+    part of a string, the rest is judged by itself. A null text has none.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = documents.withColumns({"known": known_forms(text), "_random": random_strings(text, ratios, least)})
-    apart = lambda span: ~F.exists("known", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-    return found.withColumn("secrets", F.array_sort(F.concat("known", F.filter("_random", apart)))).drop("_random")
+    found = documents.withColumn("known", known_forms(text)).withColumn("_random", random_strings(text, F.col("known"), ratios, least))
+    return found.withColumn("secrets", F.array_sort(F.concat("known", "_random"))).drop("_random")
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
