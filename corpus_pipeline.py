@@ -3,6 +3,9 @@
 Run with ``run(spark, folder)``; ``folder`` holds the tables ``documents`` and
 ``benchmark``. Each stage's result is written as Parquet and read again, so a
 lost executor costs one stage at most.
+
+Rows that share a doc_id are copies of one document, of which one stays. Rows
+without a doc_id are left out: sequences name their documents by it.
 """
 
 from __future__ import annotations
@@ -25,9 +28,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near copies."""
+    """Keep one document, that of the smallest id, of each group of near copies, and one row of it."""
     kept = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,3 +13,11 @@ def test_stages_keep_what_they_should(spark, scratch):
     packed = corpus_pipeline.run(spark, scratch)
     assert {row.doc_id for row in packed.collect()} == set(range(30))
     assert len(corpus_pipeline.STAGES) == 5
+
+
+def test_repeated_rows_stay_once_and_rows_without_id_go(spark, scratch):
+    rows = [(k, " ".join(prose(k, 150)), "en", "s", 1) for k in (0, 0, 1, 2, 2, 2)] + [(None, " ".join(prose(3, 150)), "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    good = corpus_pipeline.drop_low_quality(spark, docs, scratch)
+    assert sorted(row.doc_id for row in good.collect()) == [0, 0, 1, 2, 2, 2]
+    assert sorted(corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()) == sorted(set(docs.where("doc_id is not null").collect()))
