@@ -18,6 +18,7 @@ from recspark.llm.secret_scan import FORMS, find_secrets, labelled_samples, trai
 from recspark.llm.token_counts import count_tokens
 from recspark.llm.token_files import read_token_index, write_token_files
 from recspark.llm.web_archive import archive_pages
+from recspark.llm.whitening import whiten
 from recspark.session import new_work_dir
 
 
@@ -96,3 +97,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, FORMS), F.sha2(written("known"), 256).alias("base_sha256"), written("secrets").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their eight largest principal components, in standard deviations.
+
+    ``deviation`` is null where it exceeds a long (from some three million unit vectors on); ``exact_deviation`` has it always.
+    """
+    whitened = whiten(_table(spark, folder, "embeddings"))
+    return whitened.select(
+        "vec_id", "component", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened", "explained", "identity_error",
+        F.col("deviation").alias("exact_deviation"),
+    )
