@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.llm.decontamination import mark_contaminated
+from recspark.llm.fingerprints import fingerprint_groups
 from recspark.llm.license_scan import scan_licenses
 from recspark.llm.main_text import extract_main_text
 from recspark.llm.near_duplicates import similar_groups
@@ -109,3 +110,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", "component", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened", "explained", "identity_error",
         F.col("deviation").alias("exact_deviation"),
     )
+
+
+def documents_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints over four-word shingles differ in four bits or fewer."""
+    return fingerprint_groups(_table(spark, folder, "documents"), width=4, most=4)
