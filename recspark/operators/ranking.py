@@ -108,3 +108,30 @@ def rank_in_groups(
     placed = numbered.join(starts, ["_part", *keys])
     value = F.col("_before") + F.col("_index") - F.col("_first") + F.lit(1)
     return placed.withColumn(name, value.cast("int")).drop("_part", "_index", "_first", "_before")
+
+
+def false_alarm_shares(rows: DataFrame, p_value: str, name: str = "q_value") -> DataFrame:
+    """For each distinct p-value, the share of false alarms if all rows up to it were taken as findings.
+
+    That is the least of ``p * rows / (rows with a p-value up to p)`` over this
+    and all larger p-values (Benjamini and Hochberg). Counts up to a value and
+    minima from it on run across partitions of one global sort: each partition
+    works on its own values and gets one number about all others.
+    """
+    n = rows.count()
+    counts = rows.groupBy(p_value).agg(F.count(F.lit(1)).alias("_rows"))
+    ordered = _sorted_and_numbered(counts, [F.asc(p_value)])
+    own = Window.partitionBy("_part").orderBy("_index")
+    parts = Window.orderBy("_part")
+
+    sizes = ordered.groupBy("_part").agg(F.sum("_rows").alias("_size"))
+    before = F.coalesce(F.sum("_size").over(parts.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = ordered.join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+    up_to = F.col("_before") + F.sum("_rows").over(own.rowsBetween(Window.unboundedPreceding, 0))
+    shares = placed.withColumn("_share", F.col(p_value) * n / up_to)
+
+    least = shares.groupBy("_part").agg(F.min("_share").alias("_least"))
+    later = F.min("_least").over(parts.rowsBetween(1, Window.unboundedFollowing))
+    shares = shares.join(F.broadcast(least.select("_part", later.alias("_later"))), "_part")
+    from_here = F.min("_share").over(own.rowsBetween(0, Window.unboundedFollowing))
+    return shares.select(p_value, F.least(from_here, "_later").alias(name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recspark.functions import as_of_date
@@ -226,3 +226,26 @@ def stats_json(store: DataFrame) -> DataFrame:
     """The :func:`stats` record as one JSON text column ``stats``, ready for an HTTP response."""
     record = stats(store)
     return record.select(F.to_json(F.struct(*record.columns)).alias("stats"))
+
+
+def history_intervals(store: DataFrame) -> DataFrame:
+    """The store as periods in which a slot held one product, a row for each.
+
+    A period ends where the slot has another product, or none, on the next
+    calendar day. ``valid_from`` and ``valid_to`` are both inclusive. Repeated
+    rows change nothing.
+    """
+    held = ["advertiser_id", "model", "rank", "product_id"]
+    # Within a run of days without a gap, the date less its number stays the same.
+    number = F.dense_rank().over(Window.partitionBy(*held).orderBy("date"))
+    runs = store.withColumn("_run", F.date_sub("date", number)).groupBy(*held, "_run")
+    periods = runs.agg(F.min("date").alias("valid_from"), F.max("date").alias("valid_to"))
+    days = (F.date_diff("valid_to", "valid_from") + 1).cast("long").alias("days")
+    return periods.select("advertiser_id", "model", "rank", "valid_from", "valid_to", "product_id", days)
+
+
+def lists_on(intervals: DataFrame, day: dt.date) -> DataFrame:
+    """The lists of one day, from the periods that :func:`history_intervals` gives."""
+    return intervals.where(F.lit(day).between(F.col("valid_from"), F.col("valid_to"))).select(
+        "advertiser_id", "model", "product_id", "rank", F.lit(day).alias("date")
+    )

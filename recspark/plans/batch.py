@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from recspark.functions import folder_day, serving_day
 from recspark.functions.dates import serving_day_from_path, to_date_value
-from recspark.operators import events, models, quality, serving, traffic
+from recspark.operators import breaks, click_rates, events, models, popularity, quality, serving, traffic
 from recspark.operators.active import active_advertisers as distinct_active
 from recspark.operators.active import keep_active
 from recspark.operators.audit import audit_counts
 from recspark.operators.distinct import distinct_estimate
 from recspark.operators.ranking import global_position
 from recspark.schemas import ADS_VIEWS, LOG_COLUMNS, PRODUCT_VIEWS, TOP_N
-from recspark.session import new_work_dir
+from recspark.session import new_work_dir, path_exists
 from recspark.sources.landed import land_logs, read_log_folders
 from recspark.sources.stage import read_stage, write_stage
 from recspark.sources.store import RecommendationStore
@@ -440,3 +440,66 @@ def list_changes_between_days(spark: SparkSession, tables_dir: str) -> DataFrame
 def lists_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows and listed advertisers per serving day and model."""
     return serving.lists_per_day(_store(spark, tables_dir))
+
+
+# Lists that allow for little traffic ----------------------------------------------
+
+
+def shrunken_ctr_lists(spark: SparkSession, tables_dir: str, day: dt.date | str, n: int = TOP_N) -> DataFrame:
+    """Lists of one serving day by click rates that allow for how little most products are shown."""
+    t = Tables(spark, tables_dir)
+    return click_rates.shrunken_ctr_lists(t.ads_views, t.advertisers, to_date_value(day), n)
+
+
+def exploring_lists(spark: SparkSession, tables_dir: str, day: dt.date | str, seed: int, n: int = TOP_N) -> DataFrame:
+    """Lists of one serving day that also try new and little-shown products."""
+    t = Tables(spark, tables_dir)
+    return click_rates.exploring_lists(t.ads_views, t.product_views, t.advertisers, to_date_value(day), seed, n)
+
+
+def click_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which products drew clicks, with how unlikely so many were."""
+    t = Tables(spark, tables_dir)
+    return click_rates.click_spikes(t.ads_views, t.advertisers)
+
+
+def position_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each place in the stored lists raises or lowers clicks."""
+    t = Tables(spark, tables_dir)
+    return click_rates.position_bias(t.ads_views, t.recommendations)
+
+
+# Popularity over time ---------------------------------------------------------------
+
+
+def decayed_view_scores(spark: SparkSession, tables_dir: str, day: dt.date | str, half_life: float = 7.0, work_dir: str | None = None) -> DataFrame:
+    """Ranked view scores of one serving day, in which older views fade.
+
+    The scores of the serving day before are stored under ``work_dir`` first,
+    unless they are there already; those of ``day`` come from them and one log day.
+    """
+    t, day = Tables(spark, tables_dir), to_date_value(day)
+    scores = f"{work_dir or new_work_dir(spark, 'view-scores')}/scores"
+    before = day - dt.timedelta(days=1)
+    if not path_exists(spark, f"{scores}/date={before}"):
+        popularity.update_scores(spark, t.product_views, t.advertisers, scores, before, half_life)
+    return popularity.rank_scores(popularity.update_scores(spark, t.product_views, t.advertisers, scores, day, half_life))
+
+
+def trailing_top_products(spark: SparkSession, tables_dir: str, window: int = 28, n: int = TOP_N, work_dir: str | None = None) -> DataFrame:
+    """Most viewed products over the last four weeks, for every day, from stored daily summaries."""
+    t = Tables(spark, tables_dir)
+    folder = f"{work_dir or new_work_dir(spark, 'view-summaries')}/summaries"
+    popularity.store_summaries(popularity.summarize_views(t.product_views, t.advertisers, n), folder)
+    return popularity.trailing_lists(spark.read.schema(popularity.SUMMARY).parquet(folder), window, n)
+
+
+def traffic_breaks(spark: SparkSession, tables_dir: str, penalty: float = 12.0) -> DataFrame:
+    """Periods between the days on which an active advertiser's share of the traffic changed for good."""
+    t = Tables(spark, tables_dir)
+    return breaks.traffic_breaks(t.ads_views, t.product_views, t.advertisers, penalty)
+
+
+def list_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store as periods in which a slot held one product."""
+    return serving.history_intervals(_store(spark, tables_dir))

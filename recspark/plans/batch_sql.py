@@ -358,3 +358,70 @@ SELECT date, model, lookback_days, coalesce(list_rows, 0), coalesce(all_clicks,
        coalesce(all_views, 0), coalesce(views, 0), coalesce(views, 0) / nullif(all_views, 0)
 FROM runs CROSS JOIN (VALUES ('TopCTR'), ('TopProduct')) AS m(model)
 LEFT JOIN hits USING (date, model, lookback_days) LEFT JOIN totals USING (date)"""
+
+
+# Impressions and clicks of active advertisers' products, per log day, where shown at least once.
+_SHOWN = _TRAFFIC + """,
+shown AS (
+  SELECT log_date, advertiser_id, product_id, sum(impression)::BIGINT AS impressions, sum(click)::BIGINT AS clicks
+  FROM traffic WHERE product_id IS NOT NULL AND advertiser_id IN (SELECT advertiser_id FROM active)
+  GROUP BY ALL HAVING sum(impression) > 0
+)
+"""
+
+SHRUNKEN_CTR_LISTS_SQL = _TRAFFIC + """,
+counts AS (
+  SELECT advertiser_id, product_id, sum(impression)::BIGINT AS i, sum(click)::BIGINT AS c FROM traffic
+  WHERE product_id IS NOT NULL AND log_date < DATE '2025-12-01' AND advertiser_id IN (SELECT advertiser_id FROM active)
+  GROUP BY ALL HAVING sum(impression) > 0
+),
+expected AS (SELECT *, sum(c) OVER a / sum(i) OVER a AS m, sum(c) OVER a / sum(i) OVER a * i AS e FROM counts WINDOW a AS (PARTITION BY advertiser_id)),
+prior AS (SELECT sum((c - e) ** 2 - e) / nullif(sum(e ** 2), 0) AS v FROM expected),
+scored AS (SELECT advertiser_id, product_id, i, c, CASE WHEN v > 0 THEN m * (c + 1 / v) / (e + 1 / v) ELSE m END AS ctr FROM expected CROSS JOIN prior)
+SELECT DATE '2025-12-01', advertiser_id, row_number() OVER (PARTITION BY advertiser_id ORDER BY ctr DESC, product_id)::INT AS rank, product_id, i, c, ctr
+FROM scored QUALIFY rank <= 20"""
+
+CLICK_SPIKES_SQL = _SHOWN + """,
+whole AS (SELECT *, sum(impressions) OVER p AS n, sum(clicks) OVER p AS all_clicks FROM shown WINDOW p AS (PARTITION BY advertiser_id, product_id)),
+terms AS (
+  SELECT *, unnest(generate_series(clicks::BIGINT, all_clicks::BIGINT)) AS k FROM whole WHERE clicks > 0
+),
+chances AS (
+  SELECT log_date, advertiser_id, product_id, impressions, clicks, all_clicks * impressions / n AS expected,
+         CASE WHEN any_value(impressions) = any_value(n) THEN 1 ELSE sum(exp(lgamma(all_clicks + 1) - lgamma(k + 1) - lgamma(all_clicks - k + 1)
+           + k * ln(impressions / n) + (all_clicks - k) * ln(1 - impressions / nullif(n, impressions)))) END AS p
+  FROM terms GROUP BY log_date, advertiser_id, product_id, impressions, clicks, all_clicks, n
+),
+-- Chances that are equal but for rounding count as one.
+shares AS (SELECT *, round(p, 12) AS near, p * count(*) OVER () / count(*) OVER (ORDER BY round(p, 12)) AS share FROM chances),
+corrected AS (SELECT *, least(1, min(share) OVER (ORDER BY near RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS q FROM shares)
+SELECT log_date, advertiser_id, product_id, impressions, clicks, expected, p, q, q <= 0.05 FROM corrected"""
+
+DECAYED_VIEW_SCORES_SQL = _TRAFFIC + """,
+scores AS (
+  SELECT advertiser_id, product_id, round(sum(0.5::DOUBLE ** ((DATE '2025-11-30' - log_date) / 7)), 9) AS score FROM traffic
+  WHERE viewed = 1 AND product_id IS NOT NULL AND log_date < DATE '2025-12-01' AND advertiser_id IN (SELECT advertiser_id FROM active)
+  GROUP BY ALL
+)
+SELECT DATE '2025-12-01', advertiser_id, product_id, score, row_number() OVER (PARTITION BY advertiser_id ORDER BY score DESC, product_id)::INT FROM scores"""
+
+# Exact counts; the job's are the same for advertisers with fewer than 2,000 views in four weeks.
+TRAILING_TOP_PRODUCTS_SQL = _TRAFFIC + """,
+daily AS (
+  SELECT log_date, advertiser_id, product_id, count(*) AS views FROM traffic
+  WHERE viewed = 1 AND product_id IS NOT NULL AND advertiser_id IN (SELECT advertiser_id FROM active) GROUP BY ALL
+),
+days AS (SELECT DISTINCT log_date + 1 AS date FROM daily WHERE log_date IS NOT NULL),
+counts AS (
+  SELECT date, advertiser_id, product_id, sum(views)::BIGINT AS views FROM days JOIN daily ON log_date BETWEEN date - 28 AND date - 1 GROUP BY ALL
+)
+SELECT date, advertiser_id, row_number() OVER (PARTITION BY date, advertiser_id ORDER BY views DESC, product_id)::INT AS rank, product_id, views,
+       (sum(views) OVER (PARTITION BY date, advertiser_id))::BIGINT
+FROM counts QUALIFY rank <= 20"""
+
+LIST_HISTORY_INTERVALS_SQL = """
+WITH runs AS (
+  SELECT *, date - row_number() OVER (PARTITION BY advertiser_id, model, rank, product_id ORDER BY date)::INT AS run
+  FROM (SELECT DISTINCT * FROM recommendations)
+)
+SELECT advertiser_id, model, rank, min(date), max(date), product_id, count(*) FROM runs GROUP BY advertiser_id, model, rank, product_id, run"""

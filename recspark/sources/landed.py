@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from recspark.functions import folder_day
 from recspark.schemas import LOG_COLUMNS, LOG_SCHEMAS, LOGS
-from recspark.session import qualified
+from recspark.session import path_exists, qualified
 
 CSV_OPTIONS = {
     "header": "true",
@@ -38,10 +38,12 @@ CSV_OPTIONS = {
 }
 #: An empty field is null and an empty quoted one is empty text. The reader puts
 #: its null value in place of the former, so that has to be text that no field holds.
-READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x00"}
-#: Files that this library writes may hold line breaks within fields, so they are
-#: read whole; they are kept small enough to be read side by side.
-OWN_OPTIONS = READ_OPTIONS | {"multiLine": "true", "lineSep": "\n"}
+#: Quoted fields may hold line breaks, so a file is read whole, by one task: a busy
+#: day should land as several files.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x00", "multiLine": "true"}
+#: Files that this library writes end their lines in one way and are kept small
+#: enough to be read side by side.
+OWN_OPTIONS = READ_OPTIONS | {"lineSep": "\n"}
 OWN_FILE_ROWS = 500_000
 
 
@@ -134,6 +136,17 @@ def read_headers(spark: SparkSession, root_uri: str, files: Sequence[str]) -> di
     return {row.file_path: row.header for row in lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header")).collect()}
 
 
+def with_headers(manifest: DataFrame, root: str) -> DataFrame:
+    """The manifest with the first line of each file that it lists without a header and that has landed."""
+    spark, root_uri = manifest.sparkSession, qualified(manifest.sparkSession, root)
+    unlisted = [row.file_path for row in manifest.where("header is null").select("file_path").collect()]
+    found = read_headers(spark, root_uri, [path for path in unlisted if path_exists(spark, f"{root_uri}/{path}")])
+    if not found:
+        return manifest
+    lines = F.broadcast(spark.createDataFrame(list(found.items()), "file_path string, _line string"))
+    return manifest.join(lines, "file_path", "left").withColumn("header", F.coalesce("header", "_line")).select(manifest.columns)
+
+
 def without_quarantined(manifest: DataFrame, quarantine: str) -> DataFrame:
     """The manifest without the files that a quarantine list, written as Parquet to the given folder, names."""
     return manifest.join(manifest.sparkSession.read.parquet(quarantine).select("file_path"), "file_path", "left_anti").select(manifest.columns)

@@ -46,6 +46,11 @@ JOBS = {
     "advertiser_report": (batch.advertiser_report, {}, sql.ADVERTISER_REPORT_SQL),
     "product_catalog": (batch.product_catalog, {}, sql.PRODUCT_CATALOG_SQL),
     "serving_snapshot": (batch.serving_snapshot, {"as_of": "2025-11-10"}, sql.SERVING_SNAPSHOT_SQL),
+    "shrunken_ctr_lists": (batch.shrunken_ctr_lists, {"day": "2025-12-01"}, sql.SHRUNKEN_CTR_LISTS_SQL),
+    "click_spikes": (batch.click_spikes, {}, sql.CLICK_SPIKES_SQL),
+    "decayed_view_scores": (batch.decayed_view_scores, {"day": "2025-12-01"}, sql.DECAYED_VIEW_SCORES_SQL),
+    "trailing_top_products": (batch.trailing_top_products, {}, sql.TRAILING_TOP_PRODUCTS_SQL),
+    "list_history_intervals": (batch.list_history_intervals, {}, sql.LIST_HISTORY_INTERVALS_SQL),
     "backtest_models": (batch.backtest_models, {}, sql.BACKTEST_MODELS_SQL),
 }
 
