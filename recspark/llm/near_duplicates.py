@@ -20,9 +20,8 @@ Sets that share a signature are compared in two steps. Sketches, a bit or two
 for each shingle, show how much two sets differ at least, which rules out nearly
 all pairs that don't link. Only what passes is compared exactly.
 
-Comparisons go in rounds. In a round each set is compared with one leader, the
-closest of its signatures' leaders in another group. Once a round finds few
-links, all that still share a signature across groups are compared. So a large
+Comparisons go in rounds. In a round each set is compared with the leader of one
+of its signatures, if that lies in another group. Once a round finds few links, all that still share a signature across groups are compared. So a large
 group of copies costs about one comparison per member, and no link between
 different groups is lost.
 """
@@ -44,6 +43,8 @@ from recspark.llm.arrow_text import WHITE_SPACE, mix, shingle_hashes, slices, wo
 SETS_PER_LINK = 10
 #: Parts of the domain in which each set is signed, and shingles that a signature has at least.
 SIGNED_PARTS, LEAST_SIGNED = 32, 3
+#: Below this similarity, short linked sets may share no signature.
+LEAST_SIMILARITY = Fraction(7, 10)
 #: Sets that share a signature are compared in blocks of about so many.
 BLOCK_SETS = 1_000
 #: Rows of ids that a task takes, so that a few links don't spread over as many tasks and files as all texts do.
@@ -196,18 +197,22 @@ def _bits_apart(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda total, word: total + F.bit_count(word))
 
 
-def _closest_leaders(placed: DataFrame, sketched: DataFrame, similarity: Fraction, turn: int) -> DataFrame:
-    """Pairs (a, b): each set with the closest leader of its signatures, if they may link."""
+def _leader_pairs(placed: DataFrame, sketched: DataFrame, similarity: Fraction, turn: int) -> DataFrame:
+    """Pairs (a, b): each set with the leader of one of its signatures, if they may link.
+
+    Near copies share most of their signatures, so the one with the least hash
+    is the same for most of them, and so is the leader.
+    """
     leader = F.min_by(F.struct("set_key", "label"), F.xxhash64("set_key", F.lit(turn))).alias("leader")
     leaders = placed.groupBy("signature").agg(leader).select("signature", "leader.*").toDF("signature", "b", "b_label")
-    pairs = placed.join(leaders, "signature").where("label != b_label").select(F.col("set_key").alias("a"), "b").distinct()
+    chosen = placed.groupBy("set_key", "label").agg(F.min_by("signature", F.xxhash64("signature", F.lit(turn))).alias("signature"))
+    pairs = chosen.join(leaders, "signature").where("label != b_label").select(F.col("set_key").alias("a"), "b")
     for k in "ab":
         pairs = pairs.join(sketched.toDF(k, f"{k}_n", f"{k}_bits"), k)
     pairs = pairs.where(F.least("a_n", "b_n") * similarity.denominator >= F.greatest("a_n", "b_n") * similarity.numerator)
-    pairs = pairs.withColumn("apart", _bits_apart(F.col("a_bits"), F.col("b_bits")))
     most = (F.col("a_n") + F.col("b_n")) * (similarity.denominator - similarity.numerator)
-    pairs = pairs.where(F.col("apart") * (similarity.denominator + similarity.numerator) <= most)
-    return pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    apart = _bits_apart(F.col("a_bits"), F.col("b_bits"))
+    return pairs.where(apart * (similarity.denominator + similarity.numerator) <= most).select("a", "b")
 
 
 def _near_in_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
@@ -267,7 +272,10 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
     unique) and ``text`` are read; other columns are ignored. Rows without a
     doc_id are left out. An empty table gives an empty result. The ids of
     texts to compare are broadcast up to ``most_broadcast``, else joined by shuffle.
+    ``similarity`` is at least 0.7, since signatures are sure to find links from there on only.
     """
+    if not LEAST_SIMILARITY <= similarity <= 1:
+        raise ValueError(f"similarity must lie between {LEAST_SIMILARITY} and 1, got {similarity}")
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     described = texts.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, set_key long").checkpoint()
     firsts = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
@@ -303,7 +311,7 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
             break
         members = placed.select("signature", "set_key")  # what is settled stays so
         last = turn > 0 and found.count() * SETS_PER_LINK < n_sets
-        near = _all_near(placed, sketched, similarity) if last else _closest_leaders(placed, sketched, similarity, turn)
+        near = _all_near(placed, sketched, similarity) if last else _leader_pairs(placed, sketched, similarity, turn)
         near = _settle(near)
         keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         sets = texts_of(keys).mapInArrow(partial(_list_sets, width=width), "set_key long, shingles array<long>")
