@@ -26,15 +26,27 @@ NOTICES = [
     ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version", ["gnu general public license", "version 3"]),
     ("gpl-3", "this work is licensed under the gnu general public license version 3", ["gnu general public license", "version 3"]),
     ("lgpl-3", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version", ["gnu lesser general public license", "version 3"]),
+    ("agpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version", ["gnu affero general public license", "version 3"]),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at", ["mozilla public license", "v 2 0"]),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", ["creative commons attribution", "international license"]),
     ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", ["creative commons attribution noncommercial"]),
     ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", ["creative commons attribution sharealike"]),
+    ("cc-by-nc-sa", "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license", ["noncommercial sharealike"]),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license", ["creative commons attribution noderivatives"]),
+    ("cc-by-nc-nd", "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license", ["noncommercial noderivatives"]),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work", ["waived all copyright", "neighboring rights"]),
+    ("bsd-2", "this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution this software is provided by the copyright holders and contributors as is", ["with the distribution this software is provided"]),
+    ("bsd-3", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", ["endorse or promote products"]),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0 which is available at", ["eclipse public license"]),
+    ("boost-1", "distributed under the boost software license version 1 0 see accompanying file license 1 0 txt or copy at", ["boost software license"]),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions", ["alter it and redistribute it freely"]),
     ("unlicense", "this is free and unencumbered software released into the public domain", ["unencumbered software", "public domain"]),
 ]
 
 #: The share of a notice's words that a passage has in place at least.
 LEAST_SHARE = 0.6
+#: Words that a passage may have more or fewer of than the notice: so far, later words still count as in place.
+SLACK = 2
 
 
 @dataclass
@@ -96,11 +108,22 @@ def _places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return at
 
 
-def match_notices(words: np.ndarray, index: NoticeIndex, slack: int = 4) -> dict[str, float]:
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the phrase's words stand one after another, with one other word among them at most."""
+    for first in np.flatnonzero(words == phrase[0]).tolist():
+        for gap in range(1, len(phrase) + 1):  # the other word stands before this one; at the end, it is none
+            place = first + np.arange(len(phrase)) + (np.arange(len(phrase)) >= gap)
+            if place[-1] < len(words) and (words[place] == phrase).all():
+                return True
+    return False
+
+
+def match_notices(words: np.ndarray, index: NoticeIndex, around: int = 4) -> dict[str, float]:
     """Labels of the notices that the text holds, each with the share of the notice's words that stand in place.
 
     Places where two or more of a notice's rarest words stand as far apart as
-    in the notice are compared with it whole.
+    in the notice, or nearly, are compared with it whole. Of notices that match
+    the same passage, the one with the largest share counts, or else the longest.
     """
     at = np.searchsorted(index.words, words).clip(max=len(index.words) - 1)
     held = np.flatnonzero(index.words[at] == words)
@@ -110,17 +133,25 @@ def match_notices(words: np.ndarray, index: NoticeIndex, slack: int = 4) -> dict
     size = index.first[word + 1] - index.first[word]
     posting = np.repeat(index.first[word] - (np.cumsum(size) - size), size) + np.arange(size.sum())
     shift = np.repeat(held, size) - index.place[posting]
-    reach = len(words) + 1_000  # more than any notice is long
-    places, counts = np.unique(index.notice[posting] * 2 * reach + shift + reach, return_counts=True)
-    found: dict[str, float] = {}
-    for code in places[counts >= 2].tolist():
+    reach = len(words) + 1_000  # more than any notice is long, with slack
+    codes = np.sort(index.notice[posting] * 2 * reach + shift + reach)
+    places, first = np.unique(codes, return_index=True)
+    matches = []
+    for code in places[np.searchsorted(codes, places + SLACK, "right") - first >= 2].tolist():
         label, notice, keys = index.notices[code // (2 * reach)]
         start = code % (2 * reach) - reach
-        own = np.arange(max(0, -start), min(len(notice), len(words) - start))
-        share = float((words[start + own] == notice[own]).sum()) / len(notice)
-        around = words[max(0, start - slack) : start + len(notice) + slack]
-        if share >= LEAST_SHARE and all(len(_places(around, key)) for key in keys):
-            found[label] = max(found.get(label, 0.0), share)
+        place = start + np.arange(len(notice))
+        equal = [(place + k >= 0) & (place + k < len(words)) & (words[(place + k).clip(0, len(words) - 1)] == notice) for k in range(SLACK + 1)]
+        share = float(np.logical_or.reduce(equal).mean())
+        near = words[max(0, start - around) : max(0, start + len(notice) + SLACK + around)]
+        if share >= LEAST_SHARE and all(_holds(near, key) for key in keys):
+            matches.append((share, len(notice), start, label))
+    found: dict[str, float] = {}
+    taken: list[tuple[int, int]] = []
+    for share, length, start, label in sorted(matches, key=lambda match: (-match[0], -match[1], match[2])):
+        if all(min(start + length, end) - max(start, begin) <= min(length, end - begin) / 2 for begin, end in taken):
+            taken.append((start, start + length))
+            found.setdefault(label, share)
     return found
 
 
@@ -158,7 +189,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     notices that the text nearly holds; ``score`` is 1 for an exact phrase, else
     the best notice's share of words in place, else 0. A null or wordless text
     has no labels. Only ``doc_id`` and ``text`` are read; rows are scanned each,
-    repeated or not, and an empty table gives an empty result.
+    repeated or not, texts are taken whole, however long, and an empty table gives
+    an empty result.
     """
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
     result = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"

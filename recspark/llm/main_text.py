@@ -11,11 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Comments, elements whose content is no text of the page, tags, and declarations.
+#: A quote opens a string right after an equals sign only.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|svg|iframe|object|textarea|select|math|canvas|audio|video)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?P<end>-->|\Z)"
+    r"|<(script|style|title|template|noscript|svg|iframe|object|textarea|select|math|canvas|audio|video)\b[^>]*>.*?(?P<close></\2\s*>|\Z)"
+    r"|<(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?)*)>|<[!?][^>]*>",
     re.S | re.I,
 )
+#: The begin of a tag that never ends: what follows is no text.
+UNENDED = re.compile(r"<[a-zA-Z/!?]")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends an open element of these kinds.
@@ -36,7 +40,9 @@ OTHER_ARTICLES = re.compile(_WHOLE % r"comments?|respond|responses?|discuss\w*|r
 #: How sure a part is beside the text: an article inside clears a loose mark.
 LOOSE, FIRM = 1, 2
 #: What speaks for a block being main text, in log odds.
-WEIGHTS = {"start": -0.5, "main": 3.0, "beside": -8.0, "paragraph": 1.5, "heading": 1.0, "words": 1.5, "links": -3.0}
+WEIGHTS = {"start": -0.5, "main": 3.0, "beside": -8.0, "paragraph": 1.5, "heading": 1.0, "item": 0.6, "words": 1.5, "links": -3.0}
+#: Items of lists and tables are short by nature, which doesn't speak against them.
+ITEMS = set("li td th dt dd caption".split())
 #: What it costs to part neighbours, and blocks of one parent.
 ADJACENT, SIBLING = 0.3, 0.7
 
@@ -70,15 +76,16 @@ def blocks_of(page: str) -> list[Block]:
             if any(entry[0] == "a" for entry in stack):
                 current.links += len(text)
 
-    for match in MARKUP.finditer(page):
+    last = page.rfind(">") + 1  # no tag ends after it, so none is looked for there
+    for match in MARKUP.finditer(page, 0, last):
         add(page[at : match.start()])
-        at = match.end()
-        if match[3] is None:
+        at = match.end() if "" not in (match["end"], match["close"]) else len(page)
+        if match["tag"] is None:
             continue
-        tag = match[3].lower()
+        tag = match["tag"].lower()
         if tag not in INLINE:
             current = None
-        if match[2]:
+        if match["slash"]:
             place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if place:
                 del stack[place:]
@@ -90,7 +97,7 @@ def blocks_of(page: str) -> list[Block]:
                         break
                     if stack[k][0] not in INLINE:
                         break
-            names = " ".join(name.strip("\"'") for name in NAME.findall(match[4])) if match[4] else ""
+            names = " ".join(name.strip("\"'") for name in NAME.findall(match["rest"])) if match["rest"] else ""
             _, main, beside, _ = stack[-1]
             if tag in ("html", "body", *MAIN_TAGS):
                 # A wrapper's mark says nothing of the main text in it; articles within an article are teasers or comments.
@@ -102,7 +109,8 @@ def blocks_of(page: str) -> list[Block]:
                 beside = max(beside, LOOSE)
             number += 1
             stack.append((tag, main or tag in MAIN_TAGS, beside, number))
-    add(page[at:])
+    unended = UNENDED.search(page, max(at, last))
+    add(page[at : unended.start() if unended else len(page)])
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.text)).split())
     return [block for block in blocks if block.text]
@@ -112,6 +120,7 @@ def log_odds(block: Block) -> float:
     """How much more likely a block is main text than not, by itself."""
     odds = WEIGHTS["start"] + WEIGHTS["words"] * min(1.0, len(block.text) / 200) + WEIGHTS["links"] * min(1.0, block.links / len(block.text))
     odds += WEIGHTS["main"] * block.main + WEIGHTS["beside"] * block.beside
+    odds += WEIGHTS["item"] * (block.tag in ITEMS)
     return odds + WEIGHTS["paragraph"] * (block.tag == "p") + WEIGHTS["heading"] * (block.tag[:1] == "h" and block.tag[1:].isdigit())
 
 
@@ -119,38 +128,50 @@ def minimum_cut(supplies: list[float], edges: list[tuple[int, int, float]]) -> l
     """Which nodes stay with the source when the cheapest edges are cut.
 
     A node of positive supply hangs on the source with that capacity, one of
-    negative supply on the sink; ``edges`` hold both ways. Flow is sent along
-    shortest paths until none is left.
+    negative supply on the sink; ``edges`` hold both ways. In each phase all
+    nodes get their distance from the source, and flow is sent along shortest
+    paths until each is blocked, so a phase takes about one pass over the edges.
     """
     n = len(supplies)
     rest: list[dict[int, float]] = [{} for _ in range(n)]
     for a, b, capacity in edges:
         rest[a][b] = rest[a].get(b, 0.0) + capacity
         rest[b][a] = rest[b].get(a, 0.0) + capacity
-    left = list(supplies)
+    left, least = list(supplies), 1e-9
     while True:
-        before = {k: -1 for k in range(n) if left[k] > 1e-9}
-        queue, end = deque(before), -1
-        while queue and end < 0:
+        distance = {k: 0 for k in range(n) if left[k] > least}
+        queue, sinks = deque(distance), False
+        while queue:
             node = queue.popleft()
+            sinks = sinks or left[node] < -least
             for other, capacity in rest[node].items():
-                if capacity > 1e-9 and other not in before:
-                    before[other] = node
-                    if left[other] < -1e-9:
-                        end = other
-                        break
+                if capacity > least and other not in distance:
+                    distance[other] = distance[node] + 1
                     queue.append(other)
-        if end < 0:
-            return [k in before for k in range(n)]
-        path = [end]
-        while before[path[-1]] >= 0:
-            path.append(before[path[-1]])
-        flow = min(-left[end], left[path[-1]], *(rest[a][b] for b, a in zip(path, path[1:])))
-        for b, a in zip(path, path[1:]):
-            rest[a][b] -= flow
-            rest[b][a] += flow
-        left[end] += flow
-        left[path[-1]] -= flow
+        if not sinks:
+            return [k in distance for k in range(n)]
+        untried = [iter(list(rest[k])) if k in distance else iter(()) for k in range(n)]
+        for source in [k for k, far in distance.items() if far == 0]:
+            path = [source]
+            while path and left[source] > least:
+                node = path[-1]
+                if left[node] < -least:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(-left[node], left[source], *(rest[a][b] for a, b in steps))
+                    left[source] -= flow
+                    left[node] += flow
+                    for a, b in steps:
+                        rest[a][b] -= flow
+                        rest[b][a] += flow
+                    # Go on from before the first edge that is full now.
+                    full = next((k for k, (a, b) in enumerate(steps) if rest[a][b] <= least), len(steps))
+                    del path[full + 1 :]
+                    continue
+                onward = next((other for other in untried[node] if rest[node][other] > least and distance[other] == distance[node] + 1), None)
+                if onward is None:
+                    path.pop()
+                else:
+                    path.append(onward)
 
 
 def main_text(page: str) -> str:

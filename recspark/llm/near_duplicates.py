@@ -45,6 +45,8 @@ SETS_PER_LINK = 10
 SIGNED_PARTS, LEAST_SIGNED = 32, 3
 #: Below this similarity, short linked sets may share no signature.
 LEAST_SIMILARITY = Fraction(7, 10)
+#: Signatures of a set whose leaders it looks at in one round, and sets of another group that it is then compared with first.
+SIGNATURES_A_ROUND, CLOSEST = 8, 3
 #: Sets that share a signature are compared in blocks of about so many.
 BLOCK_SETS = 1_000
 #: Rows of ids that a task takes, so that a few links don't spread over as many tasks and files as all texts do.
@@ -197,26 +199,39 @@ def _bits_apart(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda total, word: total + F.bit_count(word))
 
 
-def _leader_pairs(placed: DataFrame, sketched: DataFrame, similarity: Fraction, turn: int) -> DataFrame:
-    """Pairs (a, b): each set with the leader of one of its signatures, if they may link.
+def _closest_leaders(placed: DataFrame, sketched: DataFrame, similarity: Fraction, turn: int) -> DataFrame:
+    """Pairs (a, b): each set with the closest leader of some of its signatures, if they may link.
 
-    Near copies share most of their signatures, so the one with the least hash
-    is the same for most of them, and so is the leader.
+    Near copies share most of their signatures, so those of least hash are
+    the same for most of them, and so are the leaders.
     """
     leader = F.min_by(F.struct("set_key", "label"), F.xxhash64("set_key", F.lit(turn))).alias("leader")
     leaders = placed.groupBy("signature").agg(leader).select("signature", "leader.*").toDF("signature", "b", "b_label")
-    chosen = placed.groupBy("set_key", "label").agg(F.min_by("signature", F.xxhash64("signature", F.lit(turn))).alias("signature"))
-    pairs = chosen.join(leaders, "signature").where("label != b_label").select(F.col("set_key").alias("a"), "b")
+    own = F.array_sort(F.collect_list(F.struct(F.xxhash64("signature", F.lit(turn)).alias("hash"), "signature")))
+    chosen = placed.groupBy("set_key", "label").agg(F.slice(own, 1, SIGNATURES_A_ROUND)["signature"].alias("own"))
+    chosen = chosen.select("set_key", "label", F.explode("own").alias("signature"))
+    pairs = chosen.join(leaders, "signature").where("label != b_label").select(F.col("set_key").alias("a"), "b").distinct()
     for k in "ab":
         pairs = pairs.join(sketched.toDF(k, f"{k}_n", f"{k}_bits"), k)
     pairs = pairs.where(F.least("a_n", "b_n") * similarity.denominator >= F.greatest("a_n", "b_n") * similarity.numerator)
+    pairs = pairs.withColumn("apart", _bits_apart(F.col("a_bits"), F.col("b_bits")))
     most = (F.col("a_n") + F.col("b_n")) * (similarity.denominator - similarity.numerator)
-    apart = _bits_apart(F.col("a_bits"), F.col("b_bits"))
-    return pairs.where(apart * (similarity.denominator + similarity.numerator) <= most).select("a", "b")
+    pairs = pairs.where(F.col("apart") * (similarity.denominator + similarity.numerator) <= most)
+    return pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
 
 
-def _near_in_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets, one of each block, that lie in different groups and whose sketches allow a link."""
+def _closest_of_each(label: np.ndarray, apart: np.ndarray, most: int) -> np.ndarray:
+    """The places of the ``most`` least far apart under each label."""
+    order = np.lexsort((apart, label))
+    ordered = label[order]
+    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < most]
+
+
+def _near_in_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction, most: int | None) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets, one of each block, that lie in different groups and whose sketches allow a link.
+
+    With ``most``, each set comes with so many of every other group at most, the closest.
+    """
     less, more = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
     for batch in batches:
         a_keys, b_keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -224,8 +239,8 @@ def _near_in_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction) ->
             sets = batch.column("sets")[row].values
             key, label, n, block = (np.asarray(sets.field(name)) for name in ("set_key", "label", "n", "block"))
             lists = sets.field("bits")
-            lengths, words = np.diff(np.asarray(lists.offsets)), np.asarray(lists.flatten())
-            bits = np.zeros((len(key), lengths.min()), np.int64)
+            lengths, words = np.diff(np.asarray(lists.offsets)), np.asarray(lists.flatten()).view(np.uint64)
+            bits = np.zeros((len(key), lengths.min()), np.uint64)  # of a signed number, those of its absolute value would count
             for length in np.unique(lengths):
                 own = words[np.repeat(lengths == length, lengths)].reshape(-1, length // bits.shape[1], bits.shape[1])
                 bits[lengths == length] = np.bitwise_xor.reduce(own, axis=1)
@@ -235,13 +250,16 @@ def _near_in_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction) ->
                 other = right[(label[right] != label[k]) & ((right > k) | (low != high))]
                 apart = np.bitwise_count(bits[other] ^ bits[k]).sum(axis=1, dtype=np.int64)
                 sizes = n[other] + n[k]
-                other = other[(apart * more <= sizes * less) & (np.abs(n[other] - n[k]) * more <= sizes * less)]
+                near = (apart * more <= sizes * less) & (np.abs(n[other] - n[k]) * more <= sizes * less)
+                other, apart = other[near], apart[near]
+                if most is not None:
+                    other = other[_closest_of_each(label[other], apart, most)]
                 a_keys.append(np.full(len(other), key[k]))
                 b_keys.append(key[other])
         yield pa.record_batch([pa.array(np.concatenate(a_keys)), pa.array(np.concatenate(b_keys))], ["a", "b"])
 
 
-def _all_near(placed: DataFrame, sketched: DataFrame, similarity: Fraction) -> DataFrame:
+def _all_near(placed: DataFrame, sketched: DataFrame, similarity: Fraction, most: int | None = None) -> DataFrame:
     """Pairs (a, b) of sets that share a signature, lie in different groups and may link.
 
     The sets of a signature are cut into blocks; each two blocks, and each with itself, are compared in one place.
@@ -251,7 +269,7 @@ def _all_near(placed: DataFrame, sketched: DataFrame, similarity: Fraction) -> D
     sent = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     sent = sent.groupBy("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     sent = sent.agg(F.collect_list(F.struct("set_key", "label", "n", "block", "bits")).alias("sets"))
-    near = sent.select("low", "high", "sets").mapInArrow(partial(_near_in_blocks, similarity=similarity), "a long, b long")
+    near = sent.select("low", "high", "sets").mapInArrow(partial(_near_in_blocks, similarity=similarity, most=most), "a long, b long")
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -301,8 +319,8 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
 
     sketched = texts_of(nodes.toDF("set_key")).mapInArrow(partial(_sketch, width=width), "set_key long, n long, bits array<long>").checkpoint()
 
-    links, labels, turn, last = None, nodes.select("node", F.col("node").alias("label")), 0, False
-    while not last:
+    links, labels, turn, step = None, nodes.select("node", F.col("node").alias("label")), 0, "leaders"
+    while step != "done":
         placed = members.join(labels, members.set_key == labels.node).select("signature", "set_key", "label")
         mixed = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         placed = _settle(placed.join(mixed.select("signature"), "signature"))
@@ -310,8 +328,13 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
         if not n_sets:
             break
         members = placed.select("signature", "set_key")  # what is settled stays so
-        last = turn > 0 and found.count() * SETS_PER_LINK < n_sets
-        near = _all_near(placed, sketched, similarity) if last else _leader_pairs(placed, sketched, similarity, turn)
+        if step == "leaders" and turn > 0 and found.count() * SETS_PER_LINK < n_sets:
+            step = "closest"
+        if step == "leaders":
+            near = _closest_leaders(placed, sketched, similarity, turn)
+        else:
+            near = _all_near(placed, sketched, similarity, CLOSEST if step == "closest" else None)
+            step = "all" if step == "closest" else "done"
         near = _settle(near)
         keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         sets = texts_of(keys).mapInArrow(partial(_list_sets, width=width), "set_key long, shingles array<long>")

@@ -22,11 +22,11 @@ ORDER = NAMES[:3]
 
 
 def _earlier_copies(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of each page whose payload a page with a larger id repeats."""
+    """(page_id, digest, refers_to) of each page whose payload a page with a larger id repeats, once each."""
     keyed = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha1(F.encode("html", "utf-8")).alias("digest"))
     keyed = keyed.checkpoint()
     kept = keyed.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return keyed.join(kept, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    return keyed.join(kept, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _header(name: str, value: Column) -> Column:
@@ -44,7 +44,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, most_
     copies = _earlier_copies(pages, least_bytes).checkpoint()
     if copies.count() <= most_broadcast:
         copies = F.broadcast(copies)
-    rows = pages.select("page_id", "url", "captured_at", F.coalesce("html", F.lit("")).alias("html")).join(copies, "page_id", "left")
+    rows = pages.select("page_id", "url", "captured_at", F.coalesce("html", F.lit("")).alias("html"))
+    rows = rows.withColumn("digest", F.sha1(F.encode("html", "utf-8"))).join(copies, ["page_id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     reply = F.concat(
         F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}"),
@@ -58,7 +59,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, most_
         _header("WARC-Refers-To", F.when(revisit, F.format_string("<urn:page:%d>", "refers_to"))),
         _header("WARC-Date", F.col("captured_at")),
         _header("WARC-Target-URI", F.col("url")),
-        _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(F.encode("html", "utf-8")))),
+        _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.lit(f"Content-Type: application/http; msgtype=response{LINE}"),
         _header("Content-Length", F.octet_length("reply")),
         F.lit(LINE), F.col("reply"),
@@ -176,7 +177,9 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Write the pages to archives in a new folder of the session's shared one, and return their history.
 
-    Pages need an id, and rows without one are left out. An empty table has an empty history.
+    Pages need an id, and rows without one are left out. A repeated row has a
+    record of its own each time. Pages are taken whole, and columns besides page_id,
+    url, html and captured_at are ignored. An empty table has an empty history.
     """
     folder = new_work_dir(pages.sparkSession, "archives")
     write_archives(pages.where("page_id is not null"), folder, least_bytes)

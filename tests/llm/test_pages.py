@@ -1,7 +1,10 @@
 """Web archives and main texts, over small pages made up for the tests."""
 
 import hashlib
+import time
+from itertools import product
 
+import numpy as np
 import pytest
 
 from recspark.llm.main_text import extract_main_text, main_text, minimum_cut
@@ -55,6 +58,37 @@ def test_cut_parts_at_the_cheapest_edges():
     assert minimum_cut([], []) == []
 
 
+def test_cuts_are_the_cheapest_of_all():
+    made = np.random.default_rng(8)
+    for _ in range(150):
+        n = int(made.integers(1, 9))
+        supplies = made.normal(0, 2, n).round(2).tolist()
+        edges = [(k, k + 1, float(made.uniform(0, 2).__round__(2))) for k in range(n - 1)]
+        edges += [(int(a), int(b), 0.7) for a, b in made.integers(0, n, (n // 2, 2)) if a != b]
+
+        def cost(kept):
+            lost = sum(abs(supply) for supply, keep in zip(supplies, kept) if keep != (supply > 0))
+            return lost + sum(capacity for a, b, capacity in edges if kept[a] != kept[b])
+
+        assert cost(minimum_cut(supplies, edges)) == pytest.approx(min(map(cost, product([True, False], repeat=n))))
+
+
+def test_stray_quotes_in_tags():
+    assert main_text(f"<article><p data-x=it's>{STORY} It's fine.</p><p class=\"a\"\">Second.</p></article>") == f"{STORY} It's fine. Second."
+
+
+def test_short_items_between_paragraphs_stay():
+    items = "".join(f"<li>Item {k}</li>" for k in range(6))
+    assert main_text(f"<body><p>{STORY}</p><ul>{items}</ul><p>{STORY}</p></body>") == " ".join([STORY, *[f"Item {k}" for k in range(6)], STORY])
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<p>x" + "<a x='" * 200_000, "<a =" * 250_000 + ">", "<tr><td>cell</td>" * 20_000, "<table>" + "<tr><td>cell<td><a href=x>link</a>" * 10_000])
+def test_large_odd_pages_end_soon(page):
+    began = time.process_time()
+    main_text(page)
+    assert time.process_time() - began < 20
+
+
 def test_null_pages_and_repeated_rows(spark):
     rows = [(1, None, None), (2, "u", PAGE), (2, "u", PAGE)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
@@ -75,6 +109,12 @@ def test_archives_round_trip(spark):
     assert archive_pages(frame.limit(0)).count() == 0
 
 
+def test_repeated_pages_keep_a_record_each(spark):
+    rows = [(1, "u", "x" * 2000, "t"), (2, "u", "x" * 2000, "t")] * 3
+    got = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string, captured_at string")).collect()
+    assert sorted((row.page_id, row.record_type, row.refers_to or 0) for row in got) == [(1, "revisit", 2)] * 3 + [(2, "response", 0)] * 3
+
+
 def test_runs_merge_in_order():
     runs = [[(k, 0, n) for k in range(n, 40, n + 1)] for n in range(7)]
     for n in range(8):

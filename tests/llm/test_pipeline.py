@@ -21,3 +21,11 @@ def test_repeated_rows_stay_once_and_rows_without_id_go(spark, scratch):
     good = corpus_pipeline.drop_low_quality(spark, docs, scratch)
     assert sorted(row.doc_id for row in good.collect()) == [0, 0, 1, 2, 2, 2]
     assert sorted(corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()) == sorted(set(docs.where("doc_id is not null").collect()))
+
+
+def test_redaction_keeps_all_columns(spark, scratch):
+    # The credential is made up for the test.
+    rows = [(1, "password = hunter2hunter2", 25, "mine", 7), (2, "plain", 5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, known string, secrets int")
+    got = sorted(corpus_pipeline.redact_secrets(spark, docs, scratch).collect())
+    assert [tuple(row) for row in got] == [(1, got[0].text, len(got[0].text), "mine", 7), rows[1]] and "hunter2" not in got[0].text
