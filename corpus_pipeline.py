@@ -40,11 +40,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put a mark in the place of each secret; n_chars follows the text."""
-    found = find_secrets(docs, train_character_models(labelled_samples(docs)))
-    cleaned = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
+    # The row travels as one column, so that none of its own is taken for what the search adds.
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    found = find_secrets(rows, train_character_models(labelled_samples(docs)))
+    values = {name: F.col("row").getField(name) for name in docs.columns} | {"text": redact(F.col("text"), F.col("secrets"))}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cleaned.select(docs.columns)
+        values["n_chars"] = F.when(F.size("secrets") > 0, F.length(values["text"]).cast("long")).otherwise(values["n_chars"])
+    return found.select(*[value.alias(name) for name, value in values.items()])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
