@@ -39,14 +39,14 @@ from pyspark.sql import functions as F
 
 from recspark.llm.arrow_text import WHITE_SPACE, mix, shingle_hashes, slices, word_hashes, word_spans
 
-#: Rounds go on while they find a link for this many sets, or more often.
-SETS_PER_LINK = 10
+#: Rounds with leaders, and those with the closest sets, go on while they find a link for this many sets, or more often.
+SETS_PER_LINK = {"leaders": 10, "closest": 200}
 #: Parts of the domain in which each set is signed, and shingles that a signature has at least.
 SIGNED_PARTS, LEAST_SIGNED = 32, 3
 #: Below this similarity, short linked sets may share no signature.
 LEAST_SIMILARITY = Fraction(7, 10)
-#: Signatures of a set whose leaders it looks at in one round, and sets of another group that it is then compared with first.
-SIGNATURES_A_ROUND, CLOSEST = 8, 3
+#: Signatures of a set that one round looks at.
+SIGNATURES_A_ROUND = 8
 #: Sets that share a signature are compared in blocks of about so many.
 BLOCK_SETS = 1_000
 #: Rows of ids that a task takes, so that a few links don't spread over as many tasks and files as all texts do.
@@ -199,18 +199,18 @@ def _bits_apart(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda total, word: total + F.bit_count(word))
 
 
-def _closest_leaders(placed: DataFrame, sketched: DataFrame, similarity: Fraction, turn: int) -> DataFrame:
-    """Pairs (a, b): each set with the closest leader of some of its signatures, if they may link.
+def _some_signatures(placed: DataFrame, turn: int) -> DataFrame:
+    """A few signatures of each set. Near copies share most of theirs, so those of least hash are mostly the same."""
+    own = F.array_sort(F.collect_list(F.struct(F.xxhash64("signature", F.lit(turn)).alias("hash"), "signature")))
+    chosen = placed.groupBy("set_key", "label").agg(F.slice(own, 1, SIGNATURES_A_ROUND)["signature"].alias("own"))
+    return chosen.select(F.explode("own").alias("signature"), "set_key", "label")
 
-    Near copies share most of their signatures, so those of least hash are
-    the same for most of them, and so are the leaders.
-    """
+
+def _closest_leaders(placed: DataFrame, sketched: DataFrame, similarity: Fraction, turn: int) -> DataFrame:
+    """Pairs (a, b): each set with the closest leader of some of its signatures, if they may link."""
     leader = F.min_by(F.struct("set_key", "label"), F.xxhash64("set_key", F.lit(turn))).alias("leader")
     leaders = placed.groupBy("signature").agg(leader).select("signature", "leader.*").toDF("signature", "b", "b_label")
-    own = F.array_sort(F.collect_list(F.struct(F.xxhash64("signature", F.lit(turn)).alias("hash"), "signature")))
-    chosen = placed.groupBy("set_key", "label").agg(F.slice(own, 1, SIGNATURES_A_ROUND)["signature"].alias("own"))
-    chosen = chosen.select("set_key", "label", F.explode("own").alias("signature"))
-    pairs = chosen.join(leaders, "signature").where("label != b_label").select(F.col("set_key").alias("a"), "b").distinct()
+    pairs = _some_signatures(placed, turn).join(leaders, "signature").where("label != b_label").select(F.col("set_key").alias("a"), "b").distinct()
     for k in "ab":
         pairs = pairs.join(sketched.toDF(k, f"{k}_n", f"{k}_bits"), k)
     pairs = pairs.where(F.least("a_n", "b_n") * similarity.denominator >= F.greatest("a_n", "b_n") * similarity.numerator)
@@ -220,17 +220,10 @@ def _closest_leaders(placed: DataFrame, sketched: DataFrame, similarity: Fractio
     return pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
 
 
-def _closest_of_each(label: np.ndarray, apart: np.ndarray, most: int) -> np.ndarray:
-    """The places of the ``most`` least far apart under each label."""
-    order = np.lexsort((apart, label))
-    ordered = label[order]
-    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < most]
-
-
-def _near_in_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction, most: int | None) -> Iterator[pa.RecordBatch]:
+def _near_in_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction, closest: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of sets, one of each block, that lie in different groups and whose sketches allow a link.
 
-    With ``most``, each set comes with so many of every other group at most, the closest.
+    With ``closest``, each set comes with the closest one only.
     """
     less, more = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
     for batch in batches:
@@ -247,29 +240,32 @@ def _near_in_blocks(batches: Iterator[pa.RecordBatch], similarity: Fraction, mos
             low, high = batch.column("low")[row].as_py(), batch.column("high")[row].as_py()
             right = np.flatnonzero(block == high)
             for k in np.flatnonzero(block == low).tolist():
-                other = right[(label[right] != label[k]) & ((right > k) | (low != high))]
+                other = right[(label[right] != label[k]) & ((right > k) | (low != high) | closest)]
                 apart = np.bitwise_count(bits[other] ^ bits[k]).sum(axis=1, dtype=np.int64)
                 sizes = n[other] + n[k]
                 near = (apart * more <= sizes * less) & (np.abs(n[other] - n[k]) * more <= sizes * less)
                 other, apart = other[near], apart[near]
-                if most is not None:
-                    other = other[_closest_of_each(label[other], apart, most)]
+                if closest and len(other):
+                    other = other[[apart.argmin()]]
                 a_keys.append(np.full(len(other), key[k]))
                 b_keys.append(key[other])
         yield pa.record_batch([pa.array(np.concatenate(a_keys)), pa.array(np.concatenate(b_keys))], ["a", "b"])
 
 
-def _all_near(placed: DataFrame, sketched: DataFrame, similarity: Fraction, most: int | None = None) -> DataFrame:
+def _near(placed: DataFrame, sketched: DataFrame, similarity: Fraction, closest: bool = False) -> DataFrame:
     """Pairs (a, b) of sets that share a signature, lie in different groups and may link.
 
-    The sets of a signature are cut into blocks; each two blocks, and each with itself, are compared in one place.
+    The sets of a signature are cut into blocks; each two blocks, and each with
+    itself, are compared in one place. With ``closest``, blocks are only compared
+    with themselves, and each set comes with the closest one there.
     """
     sizes = placed.groupBy("signature").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
     cut = placed.join(sizes, "signature").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks")).join(sketched, "set_key")
-    sent = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    others = F.array("block") if closest else F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    sent = cut.withColumn("other", F.explode(others))
     sent = sent.groupBy("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     sent = sent.agg(F.collect_list(F.struct("set_key", "label", "n", "block", "bits")).alias("sets"))
-    near = sent.select("low", "high", "sets").mapInArrow(partial(_near_in_blocks, similarity=similarity, most=most), "a long, b long")
+    near = sent.select("low", "high", "sets").mapInArrow(partial(_near_in_blocks, similarity=similarity, closest=closest), "a long, b long")
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -328,13 +324,14 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: Fraction =
         if not n_sets:
             break
         members = placed.select("signature", "set_key")  # what is settled stays so
-        if step == "leaders" and turn > 0 and found.count() * SETS_PER_LINK < n_sets:
-            step = "closest"
+        if turn > 0 and found.count() * SETS_PER_LINK[step] < n_sets:
+            step = "closest" if step == "leaders" else "all"
         if step == "leaders":
             near = _closest_leaders(placed, sketched, similarity, turn)
+        elif step == "closest":
+            near = _near(_some_signatures(placed, turn), sketched, similarity, closest=True)
         else:
-            near = _all_near(placed, sketched, similarity, CLOSEST if step == "closest" else None)
-            step = "all" if step == "closest" else "done"
+            near, step = _near(placed, sketched, similarity), "done"
         near = _settle(near)
         keys = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         sets = texts_of(keys).mapInArrow(partial(_list_sets, width=width), "set_key long, shingles array<long>")
