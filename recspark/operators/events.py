@@ -56,6 +56,11 @@ def ctr_scores(ads: DataFrame) -> DataFrame:
         F.count_if(F.col("type") == CLICK).alias("click"),
         F.count_if(F.col("type") == IMPRESSION).alias("impression"),
     )
+    return scores_of_counts(counts)
+
+
+def scores_of_counts(counts: DataFrame) -> DataFrame:
+    """Counts of products shown at least once, with their CTR."""
     return counts.where(F.col("impression") > 0).withColumn("ctr", ctr("click", "impression"))
 
 

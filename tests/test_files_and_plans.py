@@ -17,7 +17,7 @@ from recspark.sources import synthetic
 from recspark.sources.jdbc import date_range_predicates, merge_statement
 from recspark.sources.landed import MissingLogFolderError, land_logs, read_landed_files, read_log_folders, without_quarantined
 from recspark.sources.store import RecommendationStore
-from recspark.streaming.refresh import run_refresh
+from recspark.streaming.refresh import refresh_batch, run_refresh
 from tests import builders as b
 
 
@@ -219,6 +219,33 @@ def test_refresh_equals_backfill_with_late_file(spark, scratch):
     assert ("B", "TopProduct", "p8", 1, dt.date(2026, 5, 3)) in got
 
 
+def test_refresh_reads_new_files_only_and_survives_a_replay(spark, scratch):
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    m = _worked_files(spark, landing)
+    adv = b.advertisers(spark, b.WORKED_ADVERTISERS)
+    store = RecommendationStore(spark, f"{scratch}/store")
+    names = [row.file_path for row in m.orderBy("log", "file_path").collect()]
+
+    def batch(epoch, *paths):
+        return refresh_batch(spark, spark.createDataFrame([(p,) for p in paths], "file_path string"), epoch, landing, m, adv, store, state)
+
+    day = dt.date(2026, 5, 3)
+    assert batch(0, *[p for p in names if "ads_views" in p]) == []
+    assert batch(1, *[p for p in names if "product_views" in p]) == [day]
+    first = sorted(map(tuple, store.read().collect()))
+    for p in names:  # what is counted isn't needed again
+        write_file(landing, p, "advertiser_id,product_id\n")
+    late = "raw/product_views/date=2026-05-02/late.csv"
+    write_file(landing, late, "advertiser_id,product_id,date\n" + "B,p8,2026-05-02\n" * 3)
+    for _ in range(2):  # the second is a replay of the whole batch
+        assert batch(2, late, late) == [day]
+        counts = spark.read.parquet(f"{state}/counts").where("epoch = 2 and advertiser_id = 'B' and log = 'product_views'")
+        assert {r.product_id: r.views for r in counts.collect()} == {"p7": 1, "p8": 3}
+    rows = sorted(map(tuple, store.read().collect()))
+    assert [r for r in rows if r[0] != "B"] == [r for r in first if r[0] != "B"]
+    assert {r[2]: r[3] for r in rows if r[:2] == ("B", "TopProduct")} == {"p8": 1, "p7": 2}
+
+
 def test_jdbc_date_ranges_cover_every_row_once(spark):
     clauses = date_range_predicates(dt.date(2025, 10, 1), dt.date(2025, 11, 15), 7)
     days = [dt.date(2025, 9, 1) + dt.timedelta(days=i) for i in range(120)]
