@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,40 +34,41 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, zero, step, lambda done: done["words"])
 
 
-def _slots(hashes: list[int]) -> tuple[Column, int]:
-    """A bit array with the bit of each hash set, and its length in words of 64 bits, a power of two."""
-    size = 1 << max(0, len(hashes) - 1).bit_length()
-    bits, values = np.zeros(size, np.int64), np.array(hashes, np.int64)
-    np.bitwise_or.at(bits, (values >> 6) & (size - 1), np.int64(1) << (values & 63))
-    return F.lit(bits), size
+#: Size of the bit array that sorts out windows, in words of 64 bits, at most: 8 MB.
+MOST_SLOTS = 1 << 20
+
+
+def _bits(hashes: DataFrame, size: int) -> Column:
+    """A bit array of ``size`` words with the bit of each hash set, as one value made by Spark."""
+    places = hashes.selectExpr(f"shiftright(hash, 6) & {size - 1} as slot", "shiftleft(1L, cast(hash & 63 as int)) as bits")
+    empty = hashes.sparkSession.range(size).selectExpr("id as slot", "0L as bits")
+    slots = places.unionByName(empty).groupBy("slot").agg(F.bit_or("bits").alias("bits"))
+    return slots.agg(F.transform(F.sort_array(F.collect_list(F.struct("slot", "bits"))), lambda slot: slot["bits"])).scalar()
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, width: int = 10, most_broadcast: int = 200_000) -> DataFrame:
     """Per document with a benchmark passage: doc_id, spans (at, size in words), n_hit and the sorted items.
 
-    Up to ``most_broadcast`` benchmark windows are sent to every task as a hash
-    set. Its bits sort out nearly all of a document's windows at once; the
-    others are looked up and verified word by word. With a larger benchmark
-    all windows are joined by shuffle.
+    Each benchmark window sets a bit of an array that every task gets, and a
+    document's windows without their bit are dropped at once. What is left is
+    looked up and verified word by word, in a hash set of up to
+    ``most_broadcast`` windows, or in a join by shuffle. Up to a million windows
+    take 64 bits each, so that few others pass; more share what there is.
     """
     wanted = item_windows(benchmark, width).checkpoint()
-    small = wanted.count() <= most_broadcast
-    sizes = [row["size"] for row in wanted.select("size").distinct().collect()]  # at most ``width`` of them
+    counted = wanted.groupBy("size").count().collect()  # at most ``width`` rows
+    small = sum(row["count"] for row in counted) <= most_broadcast
     texts = documents.select("doc_id", words(ascii_lower(F.col("text")), NOT_ALPHANUMERIC).alias("words"))
     found = documents.limit(0).selectExpr("doc_id", "named_struct('at', 0, 'size', 0) span", "array('') items")
-    for size in sizes:
+    for size, n in counted:
         own = wanted.where(F.col("size") == size)
-        hashed = texts.select("doc_id", "words", windows("words", size).alias("hashes"))
-        held = "true"
-        if small:
-            bits, n = _slots([row.hash for row in own.select("hash").collect()])
-            hashed = hashed.withColumn("bits", bits)
-            own = F.broadcast(own)
-            held = f"(shiftright(bits[cast(shiftright(hashes[i - 1], 6) & {n - 1} as int)], cast(hashes[i - 1] & 63 as int)) & 1) = 1"
+        slots = min(MOST_SLOTS, 1 << (n - 1).bit_length())
+        hashed = texts.select("doc_id", "words", windows("words", size).alias("hashes")).withColumn("bits", _bits(own, slots))
+        held = f"(shiftright(bits[cast(shiftright(hashes[i - 1], 6) & {slots - 1} as int)], cast(hashes[i - 1] & 63 as int)) & 1) = 1"
         places = F.expr(f"filter(sequence(1, greatest(size(hashes), 1)), i -> i <= size(hashes) and {held})")
         passage = F.transform(places, lambda i: F.struct((i - 1).alias("at"), F.slice("words", i, size).alias("item_words")))
         # Spark would test the plain inline() for rows beforehand, and work out every hash anew to do so.
-        hits = hashed.select("doc_id", F.inline_outer(passage)).join(own, "item_words")
+        hits = hashed.select("doc_id", F.inline_outer(passage)).join(F.broadcast(own) if small else own, "item_words")
         found = found.unionByName(hits.select("doc_id", F.struct("at", "size").alias("span"), "items"))
     spans = found.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("span")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
