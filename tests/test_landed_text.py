@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from recspark.functions import folder_day
 from recspark.plans.daily import LandedLogs, run_daily
 from recspark.sources import synthetic
 from recspark.sources.landed import land_logs
@@ -102,3 +103,10 @@ def test_generated_data_has_the_volumes_and_weights_asked_for(spark, scratch):
     assert sorted(active.collect()) == sorted(advertisers.where("active").select("advertiser_id").collect())
     views = synthetic.generate_product_views(spark, catalogs, profile)
     assert views.count() == 8_000 and views.where(~F.col("date").isin(days)).count() == 0
+
+
+def test_a_folder_day_is_a_whole_date_read_without_a_date_format(spark):
+    days = ["2025-10-06", "2025-02-30", "2025-10-6 ", "2025-10-6T", "2025/10/06", "2025-10-061", "x025-10-06"]
+    frame = spark.createDataFrame([(f"raw/ads_views/date={day}/x.csv",) for day in days], "file_path string").select(folder_day("file_path"))
+    assert [row[0] for row in frame.collect()] == [dt.date(2025, 10, 6)] + [None] * 6
+    assert "gettimestamp" not in frame._jdf.queryExecution().optimizedPlan().toString()
