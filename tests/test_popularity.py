@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -107,3 +108,10 @@ def test_intervals_give_back_every_day(spark):
     ]
     back = [row for day in range(1, 9) for row in lists_on(intervals, dt.date(2026, 5, day)).select(store.columns).collect()]
     assert sorted(back) == sorted(store.collect())
+
+
+def test_trailing_lists_move_each_days_views_once(spark):
+    summaries = spark.createDataFrame([("A", 3, [("p", 3)], dt.date(2025, 10, 1))], SUMMARY)
+    plan = trailing_lists(summaries)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(advertiser_id#\d+, product_id#\d+", plan)
+    assert not re.search(r"hashpartitioning\(date#\d+, advertiser_id#\d+, product_id#\d+", plan)
