@@ -1,6 +1,7 @@
 """Serving exports land where readers look for them; the CTR scan reads only what it needs."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,9 @@ def test_ctr_scan_pushes_filters_and_prunes_columns(spark):
     assert "PushedFilters: [IsNotNull(product_id), In(type, [click,impression]), IsNotNull(advertiser_id)]" in plan
     assert "ReadSchema: struct<advertiser_id:string,product_id:string,type:string,file_path:string>" in plan
     assert "file_time" not in plan.split("ReadSchema: struct<advertiser_id:string,product_id:string,type")[1].split(">")[0]
+
+
+def test_backtest_moves_each_days_counts_once_for_all_lists(spark):
+    plan = batch.backtest_models(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(advertiser_id#\d+, product_id#\d+", plan)
+    assert not re.search(r"hashpartitioning\(lookback_days#\d+, date#\d+, advertiser_id#\d+, product_id#\d+", plan)
