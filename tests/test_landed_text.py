@@ -49,6 +49,28 @@ def test_streams_take_an_unlisted_header_from_the_file(spark, scratch):
     assert [(row.advertiser_id, row.product_id, row.views) for row in counted.collect()] == [("A", "p1", 1)]
 
 
+def test_running_counts_hold_no_state_and_add_late_files(spark, scratch):
+    entries, header = [], "advertiser_id,product_id,type,date"
+    state, table = f"{scratch}/state", f"{scratch}/counts"
+
+    def count(day, name, hours, *lines):
+        path, when = f"raw/ads_views/date=2026-05-{day:02}/{name}.csv", dt.datetime(2026, 5, 2) + dt.timedelta(hours=hours)
+        write_file(scratch, path, "\n".join([header, *lines]) + "\n", when)
+        entries.append((path, "ads_views", when, header))
+        rows = run_counts(spark, scratch, "ads_views", manifest(spark, entries), b.advertisers(spark, ["A"]), table, state, files_per_batch=1).collect()
+        return {(row.date.day, row.product_id): (row.impression, row.click) for row in rows}
+
+    assert count(1, "a", 1, "A,p,impression,", "A,p,click,", "A,q,hover,", "B,p,click,") == {(2, "p"): (1, 1)}
+    assert count(2, "a", 25, "A,p,impression,") == {(2, "p"): (1, 1), (3, "p"): (1, 0)}
+    want = {(2, "p"): (1, 2), (2, "r"): (0, 1), (3, "p"): (1, 0)}
+    assert count(1, "late", 80, "A,p,click,", "A,r,click,") == want
+    assert not os.path.exists(f"{state}/checkpoint/state")
+    # A stop after the counts were written, but before the stream noted the batch as done: it is run again.
+    for name in ("2", ".2.crc"):
+        os.remove(f"{state}/checkpoint/commits/{name}")
+    assert count(2, "b", 90, "A,s,click,") == want | {(3, "s"): (0, 1)}
+
+
 def test_open_days_count_late_files_and_survive_a_restart(spark, scratch):
     entries = []
 
