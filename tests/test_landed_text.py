@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from recspark.functions import folder_day
 from recspark.plans.daily import LandedLogs, run_daily
 from recspark.sources import synthetic
-from recspark.sources.landed import land_logs
+from recspark.sources.landed import land_logs, read_serving_rows
 from recspark.sources.stage import read_stage, write_stage
 from recspark.sources.store import RecommendationStore
 from recspark.streaming.counts import run_counts
+from recspark.streaming.day_counts import add_events
 from recspark.streaming.open_days import count_open_days
 from tests import builders as b
 from tests.test_files_and_plans import T0, manifest, write_file
@@ -49,6 +50,31 @@ def test_streams_take_an_unlisted_header_from_the_file(spark, scratch):
     assert [(row.advertiser_id, row.product_id, row.views) for row in counted.collect()] == [("A", "p1", 1)]
 
 
+def test_serving_rows_take_the_day_from_the_folder_and_columns_from_the_header(spark, scratch):
+    files = {
+        "raw/ads_views/date=2026-05-02/a.csv": "date,type,product_id,advertiser_id",
+        "raw/ads_views/date=2026-05-31/b.csv": "product_id,advertiser_id",
+        "raw/old/ads_views/date=2026-05-02/c.csv": "advertiser_id,product_id,type,date,date",
+    }
+    for (path, header), line in zip(files.items(), ("2020-01-01,click,p,A", "q,B", "C,,hover,x,y")):
+        write_file(scratch, path, f"{header}\n{line}\n", T0)
+    rows = read_serving_rows(spark, scratch, "ads_views", list(files.items()))
+    assert "file_path" not in rows.columns
+    found = {(row.advertiser_id, row.product_id, row.type, row.date.isoformat()) for row in rows.collect()}
+    assert found == {("A", "p", "click", "2026-05-03"), ("B", "q", None, "2026-06-01"), ("C", None, "hover", "2026-05-03")}
+
+
+def test_added_counts_move_once(spark, scratch):
+    events = spark.createDataFrame([(dt.date(2026, 5, 2), "A", 1)] * 3, "date date, advertiser_id string, views long")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("added counts", "added counts")
+    rows = add_events(spark, f"{scratch}/sums", "date date, advertiser_id string, views long", ["views"], events, [dt.date(2026, 5, 2)], 0)
+    stages = {stage for job in tracker.getJobIdsForGroup("added counts") for stage in tracker.getJobInfo(job).stageIds}
+    spark.sparkContext.setJobGroup("", "")
+    assert len(stages) == 3  # the map side, its repeated entry in the job that writes, and the write
+    assert [row.views for row in rows.collect()] == [3]
+
+
 def test_running_counts_hold_no_state_and_add_late_files(spark, scratch):
     entries, header = [], "advertiser_id,product_id,type,date"
     state, table = f"{scratch}/state", f"{scratch}/counts"
