@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recspark.functions import folder_day
 from recspark.plans.daily import LandedLogs, run_daily
 from recspark.sources import synthetic
-from recspark.sources.landed import land_logs, read_serving_rows
+from recspark.sources.landed import _gather_days, _pack_days, land_logs, read_serving_rows
 from recspark.sources.stage import read_stage, write_stage
 from recspark.sources.store import RecommendationStore
 from recspark.streaming.counts import run_counts
@@ -158,3 +158,13 @@ def test_a_folder_day_is_a_whole_date_read_without_a_date_format(spark):
     frame = spark.createDataFrame([(f"raw/ads_views/date={day}/x.csv",) for day in days], "file_path string").select(folder_day("file_path"))
     assert [row[0] for row in frame.collect()] == [dt.date(2025, 10, 6)] + [None] * 6
     assert "gettimestamp" not in frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_move_to_their_day_in_a_part_of_their_size(spark):
+    day = F.when(F.col("id") % 3 > 0, F.date_add(F.lit("2026-05-01").cast("date"), (F.col("id") % 3).cast("int")))
+    text = F.when(F.col("id") % 5 > 0, F.format_string("product %020d ", F.col("id") % 7)).when(F.col("id") % 2 > 0, "")
+    rows = spark.range(20_000).select(text.alias("product_id"), day.alias("date"))
+    moved = rows.mapInArrow(_pack_days, "date date, piece binary")
+    assert moved.agg(F.sum(F.length("piece"))).first()[0] * 4 < rows.agg(F.sum(F.length("product_id"))).first()[0]
+    count = lambda df: {(r.product_id, r.date): r["count"] for r in df.groupBy("product_id", "date").count().collect()}
+    assert count(_gather_days(rows)) == count(rows)
